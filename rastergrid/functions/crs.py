@@ -106,8 +106,17 @@ class ColumnStages:
         return SimpleNamespace(**{k: F.col(n) for k, n in names.items()})
 
     def finish(self, **outputs) -> DataFrame:
-        """Adds the output columns and drops the temporaries."""
-        return self.df.withColumns(outputs).drop(*self.temps)
+        """Adds the output columns and drops the temporaries.
+
+        The outputs pass through a one-row ``inline`` generator. Catalyst does not push filters
+        below a generator's output, so a later filter or join on the results (including the
+        ``isnotnull`` filters it infers for join keys) stays above the chain instead of having
+        every stage's aliases inlined into it, which would grow the plan exponentially with the
+        chain's depth.
+        """
+        keep = [c for c in self.df.columns if c not in self.temps and c not in outputs]
+        packed = F.array(F.struct(*[v.alias(k) for k, v in outputs.items()]))
+        return self.df.select(*keep, F.inline(packed))
 
 
 class ArrayStages:

@@ -281,3 +281,19 @@ def parts_envelope(parts) -> Column:
         F.array_min(xs).alias("minx"), F.array_min(ys).alias("miny"),
         F.array_max(xs).alias("maxx"), F.array_max(ys).alias("maxy"),
     )
+
+
+def geometry_contains_box(parts, minx, miny, maxx, maxy) -> Column:
+    """True where one part of the geometry contains the closed box, boundary not touched."""
+    parts = F.col(parts) if isinstance(parts, str) else parts
+    minx, miny, maxx, maxy = (v if isinstance(v, Column) else F.lit(float(v)) for v in (minx, miny, maxx, maxy))
+    return F.exists(
+        parts,
+        lambda rings: ~F.exists(rings, lambda r: _ring_meets_box(r, minx, miny, maxx, maxy))
+        & point_in_part(rings, minx, miny),
+    )
+
+
+def parts_literal(parts) -> Column:
+    """A geometry given as nested Python lists, as a literal Column."""
+    return F.array(*[F.array(*[F.array(*[F.lit(float(v)) for v in ring]) for ring in part]) for part in parts])

@@ -1,0 +1,20 @@
+"""Size checks before broadcasting a join side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a dimension side may have to be broadcast: tile catalogs, query vectors, areas.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count is a cheap action over a small dimension table (it stops being cheap only when the
+    side is large, which is exactly when it must not be broadcast). Beyond the bound the join is
+    left to a shuffle join, with adaptive skew handling for hot keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
