@@ -353,3 +353,25 @@ def cell_similarity_approx(spark: SparkSession, root: str) -> DataFrame:
     from rastergrid.operators import learn
 
     return learn.ann_graph(_vectors(spark, root), k=10)
+
+
+# -- streams and exports ----------------------------------------------------------------------
+
+def ingest_log_stream_status(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly monitor run as a stream over the run log, then read back from its table."""
+    from rastergrid.session import scratch_path
+    from rastergrid.sources.tables import table_path
+    from rastergrid.streaming.runlog_status import run_status_stream
+
+    src = table_path(root, "ingest_log")
+    schema = spark.read.parquet(src).schema
+    base = scratch_path(spark, "ingest_log_stream_status")
+    return run_status_stream(spark, src, schema, f"{base}/result", f"{base}/checkpoint")
+
+
+def geo_export(spark: SparkSession, root: str, srid: int = 4326) -> DataFrame:
+    """The cell table exported as GeoParquet with squares in WGS84 degrees, then read back."""
+    from rastergrid.session import scratch_path
+    from rastergrid.sources.geoparquet import export_and_read
+
+    return export_and_read(spark, _t(spark, root, "cell_embeddings"), scratch_path(spark, "geo_export"), srid)
