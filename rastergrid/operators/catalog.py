@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from rastergrid.functions import geometry
 from rastergrid.functions.time import in_years, utc_year
+from rastergrid.session import ship_package
 from rastergrid.sources.catalog import bbox_overlaps, index_srid, latest_items, latest_only, stac_path, stac_srid
 
 # Degree boxes around Great Britain used as defaults by the catalog filters.
@@ -31,6 +32,7 @@ def footprint_filter(stac: DataFrame, box=GB_FILTER_BOX) -> DataFrame:
 
     The box overlap runs first as a pushed filter; the exact polygon test only sees survivors.
     """
+    ship_package(stac.sparkSession)
     coarse = stac.where(bbox_overlaps(box))
     return coarse.where(geometry.geometry_meets_box(geometry.read_wkb("geometry"), *box))
 
@@ -234,6 +236,7 @@ def tile_lookup(work: DataFrame, stac: DataFrame) -> DataFrame:
     """
     from rastergrid.operators.boxes import bbox_reproject
 
+    ship_package(work.sparkSession)
     env = bbox_reproject(work, 4326, out=("lon0", "lat0", "lon1", "lat1"))
     wb = env.select("*", F.explode(_buckets(F.col("lon0"), F.col("lat0"), F.col("lon1"), F.col("lat1"))).alias("b")) \
         .select("*", F.col("b.bx").alias("bx"), F.col("b.by").alias("by")).drop("b")

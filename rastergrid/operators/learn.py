@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from rastergrid.constants import N_BANDS
 from rastergrid.functions import bands as B
+from rastergrid.session import ship_package
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
@@ -100,6 +101,7 @@ def kmeans(vectors: DataFrame, k: int = 16, max_iter: int = 300, tol: float = 1e
     from rastergrid.session import checkpoint_dir
 
     checkpoint_dir(vectors.sparkSession)
+    ship_package(vectors.sparkSession)
     data = vectors.select("bng_ref", F.col("year").cast("int").alias("year"), "vector").checkpoint(eager=True)
     spark: SparkSession = data.sparkSession
     cents = {y: c.copy() for y, c in _initial_centroids(data, k).items()}
@@ -176,6 +178,7 @@ def pca(vectors: DataFrame, components: int = 3) -> DataFrame:
     ``X^T X`` (64 x 64) summed on the driver. Eigenvectors of the population covariance are signed
     so their largest-magnitude element is positive; scores are native dot products.
     """
+    ship_package(vectors.sparkSession)
     full = vectors.where(F.col("valid_bands") == N_BANDS).select("bng_ref", "year", "vector")
     mean_row = full.agg(*[F.avg(F.get("vector", i)) for i in range(N_BANDS)]).first()
     mean = np.array([float(v) if v is not None else 0.0 for v in mean_row])
@@ -202,82 +205,139 @@ def pca(vectors: DataFrame, components: int = 3) -> DataFrame:
 # Approximate nearest-neighbour graph
 
 
-def ann_graph(vectors: DataFrame, k: int = 10, tables: int = 8, window: int = 24, bits: int = 16,
-              refine: int = 1, seed: int = 7) -> DataFrame:
+# Most anchor vectors broadcast to the tasks for the neighbour graph (all tables and years).
+MAX_ANCHORS = 200_000
+
+
+def ann_graph(vectors: DataFrame, k: int = 10, tables: int = 8, window: int = 128, cell_size: int = 256,
+              refine: int = 0, seed: int = 7) -> DataFrame:
     """For every full vector, ``k`` highly similar cells of the same year (cosine).
 
-    Candidate generation by sorted neighbourhoods: for each of ``tables`` random hyperplane sets,
-    every vector gets a ``bits``-bit sign code; the table is range-partitioned and sorted by
-    ``(year, code, projection, tie-break)`` and each vector is compared with its ``window``
-    predecessors and successors in that order, inside the task (NumPy, one batch at a time, with
-    the tail of the previous batch carried over). Each comparison yields both directions; the
-    union of candidates is cut to each cell's best ``k``. ``refine`` rounds of neighbour-of-
-    neighbour joins then improve the graph. Work per vector is bounded by ``tables * window``, and
-    ranges split equal codes across tasks, so a hot code never lands in one task.
+    Candidates come from sorted neighbourhoods over ``tables`` random Voronoi partitions. For each
+    table and year, about ``n / cell_size`` anchor vectors are drawn by a hash of the cell
+    reference; every vector is keyed by its most similar anchor and a random projection, both
+    computed per Arrow batch as matrix products. All tables go through one range shuffle on
+    ``(table, year, anchor, projection, tie-break)``, and in that order each vector is compared
+    with its ``window`` predecessors and successors inside the task; only its best ``k`` per
+    table leave the task. The union is cut to each cell's best ``k``. Work per vector is bounded
+    by ``tables * 2 * window`` whatever the size of a partition cell, and the tie-break spreads a
+    hot anchor over several range partitions, so it never lands in one task. The anchors are a
+    broadcast of checked size (``MAX_ANCHORS``). Optional ``refine`` rounds run a local join.
     """
+    from rastergrid.session import checkpoint_dir
+
+    spark = vectors.sparkSession
+    checkpoint_dir(spark)
+    ship_package(spark)
     full = vectors.where(F.col("valid_bands") == N_BANDS).select("bng_ref", F.col("year").cast("int").alias("year"), "vector")
+    sizes = {int(r.year): int(r["count"]) for r in full.groupBy("year").count().collect()}
+    per_year = {y: max(1, n // cell_size) for y, n in sizes.items()}
+    if sum(per_year.values()) * tables > MAX_ANCHORS:
+        raise ValueError("too many anchors to broadcast; raise cell_size")
+    ranked = full.select(
+        "year", "vector",
+        *[F.xxhash64("bng_ref", F.lit(seed * 1000 + t)).alias(f"_h{t}") for t in range(tables)],
+    )
+    anchors: dict = {}
+    limit = F.create_map(*[x for y, m in per_year.items() for x in (F.lit(y), F.lit(m))])
+    for t in range(tables):
+        w = Window.partitionBy("year").orderBy(f"_h{t}")
+        rows = ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= limit[F.col("year")]) \
+            .select("year", "vector").collect()
+        for r in rows:
+            anchors.setdefault((t, int(r.year)), []).append(np.asarray(r.vector, dtype="float64"))
+    anchor_mats = {}
+    for key, lst in anchors.items():
+        a = np.array(lst)
+        nrm = np.linalg.norm(a, axis=1)
+        nrm[nrm == 0] = 1.0
+        anchor_mats[key] = a / nrm[:, None]
     rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((tables, bits, N_BANDS))
     proj = rng.standard_normal((tables, N_BANDS))
-    cands = None
-    for t in range(tables):
-        pl = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in planes[t]])
-        code = F.aggregate(
-            F.transform(pl, lambda p: F.when(F.aggregate(F.zip_with("vector", p, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x) >= 0, 1).otherwise(0)),
-            F.lit(0).cast("long"), lambda acc, b: acc * 2 + b,
-        )
-        pv = F.array(*[F.lit(float(v)) for v in proj[t]])
-        keyed = full.select(
-            "bng_ref", "year", "vector", code.alias("_code"),
-            F.aggregate(F.zip_with("vector", pv, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x).alias("_p"),
-            F.xxhash64("bng_ref").alias("_tie"),
-        )
-        ordered = keyed.repartitionByRange("year", "_code", "_p", "_tie").sortWithinPartitions("year", "_code", "_p", "_tie")
-        pairs = ordered.select("bng_ref", "year", "vector").mapInPandas(_window_pairs(window), "a string, b string, year int, similarity double")
-        cands = pairs if cands is None else cands.unionByName(pairs)
+    bc = spark.sparkContext.broadcast(anchor_mats)
+
+    def keys(batches):
+        mats = bc.value
+        for pdf in batches:
+            out = []
+            for year, g in pdf.groupby("year"):
+                x = _matrix(g["vector"])
+                for t in range(tables):
+                    a = mats.get((t, int(year)))
+                    if a is None:
+                        continue
+                    out.append(pd.DataFrame({
+                        "table": np.full(len(x), t, dtype="int32"), "year": g["year"].to_numpy(),
+                        "anchor": (x @ a.T).argmax(1).astype("int64"), "p": x @ proj[t],
+                        "bng_ref": g["bng_ref"].to_numpy(), "vector": g["vector"].to_numpy(),
+                    }))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    schema = "table int, year int, anchor long, p double, bng_ref string, vector array<double>"
+    keyed = full.mapInPandas(keys, schema).withColumn("_tie", F.xxhash64("bng_ref"))
+    order = ["table", "year", "anchor", "p", "_tie"]
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    cands = ordered.select("table", "year", "bng_ref", "vector").mapInPandas(
+        _window_topk(window, k), "a string, b string, year int, similarity double"
+    )
     graph = _top_k(cands.dropDuplicates(["a", "b", "year"]), k)
     for _ in range(refine):
-        graph = _refine(graph, full, k)
+        graph = _refine(graph.checkpoint(eager=True), full, k)
     return graph.select(
         F.col("a").alias("bng_ref"), F.col("year").cast("smallint").alias("year"), "rank",
         F.col("b").alias("neighbour"), "similarity",
     )
 
 
-def _window_pairs(window: int):
+def _window_topk(window: int, k: int):
+    """mapInPandas body over rows sorted by (table, year, code, ...): each row's best ``k`` among
+    its ``window`` neighbours on either side, of the same table and year."""
+
+    def emit(pdf, lo, hi):
+        x = _matrix(pdf["vector"])
+        norms = np.linalg.norm(x, axis=1)
+        norms[norms == 0] = np.nan
+        xn = x / norms[:, None]
+        n = len(pdf)
+        grp = pdf["table"].to_numpy().astype("int64") * 100000 + pdf["year"].to_numpy()
+        refs = pdf["bng_ref"].to_numpy()
+        rows = np.arange(lo, hi)
+        if len(rows) == 0:
+            return None
+        offs = np.concatenate([np.arange(-window, 0), np.arange(1, window + 1)])
+        j = rows[:, None] + offs[None, :]
+        ok = (j >= 0) & (j < n)
+        jj = np.clip(j, 0, n - 1)
+        ok &= grp[jj] == grp[rows][:, None]
+        sims = np.einsum("ij,ikj->ik", xn[rows], xn[jj])
+        ok &= ~np.isnan(sims) & (refs[jj] != refs[rows][:, None])
+        sims = np.where(ok, sims, -np.inf)
+        kk = min(k, sims.shape[1])
+        top = np.argpartition(-sims, kk - 1, axis=1)[:, :kk]
+        ts = np.take_along_axis(sims, top, axis=1)
+        tj = np.take_along_axis(jj, top, axis=1)
+        keep = np.isfinite(ts)
+        a = np.repeat(refs[rows], kk).reshape(len(rows), kk)[keep]
+        return pd.DataFrame({"a": a, "b": refs[tj[keep]], "year": np.repeat(pdf["year"].to_numpy()[rows], kk).reshape(len(rows), kk)[keep].astype("int32"),
+                             "similarity": ts[keep]})
+
     def run(batches):
-        tail = None
+        buf, ctx = None, 0  # ctx: leading rows of buf already emitted, kept as context
         for pdf in batches:
-            if tail is not None:
-                pdf = pd.concat([tail, pdf], ignore_index=True)
-                start = len(tail)
-            else:
-                start = 0
-            x = _matrix(pdf["vector"])
-            norms = np.linalg.norm(x, axis=1)
-            norms[norms == 0] = np.nan
-            xn = x / norms[:, None]
-            refs = pdf["bng_ref"].to_numpy()
-            years = pdf["year"].to_numpy()
-            out_a, out_b, out_y, out_s = [], [], [], []
-            for d in range(1, window + 1):
-                if d >= len(pdf):
-                    break
-                i = np.arange(max(start, d), len(pdf))
-                j = i - d
-                same = years[i] == years[j]
-                i, j = i[same], j[same]
-                s = (xn[i] * xn[j]).sum(1)
-                ok = ~np.isnan(s) & (refs[i] != refs[j])
-                i, j, s = i[ok], j[ok], s[ok]
-                out_a += [refs[i], refs[j]]
-                out_b += [refs[j], refs[i]]
-                out_y += [years[i], years[i]]
-                out_s += [s, s]
-            if out_a:
-                yield pd.DataFrame({"a": np.concatenate(out_a), "b": np.concatenate(out_b),
-                                    "year": np.concatenate(out_y).astype("int32"), "similarity": np.concatenate(out_s)})
-            tail = pdf.iloc[-window:].reset_index(drop=True)
+            buf = pdf.reset_index(drop=True) if buf is None else pd.concat([buf, pdf], ignore_index=True)
+            end = len(buf) - window
+            if end > ctx:
+                out = emit(buf, ctx, end)
+                if out is not None and len(out):
+                    yield out
+                keep_from = max(0, end - window)
+                buf = buf.iloc[keep_from:].reset_index(drop=True)
+                ctx = end - keep_from
+        if buf is not None and len(buf) > ctx:
+            out = emit(buf, ctx, len(buf))
+            if out is not None and len(out):
+                yield out
 
     return run
 
@@ -288,14 +348,19 @@ def _top_k(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def _refine(graph: DataFrame, full: DataFrame, k: int) -> DataFrame:
-    """One neighbour-of-neighbour round: candidates are neighbours of each neighbour."""
-    g1 = graph.select("a", "b", "year")
-    g2 = graph.select(F.col("a").alias("b"), F.col("b").alias("c"), "year")
-    two_hop = g1.join(g2, ["b", "year"]).select("a", F.col("c").alias("b"), "year").where(F.col("a") != F.col("b"))
-    new = two_hop.join(graph.select("a", "b", "year"), ["a", "b", "year"], "left_anti").dropDuplicates(["a", "b", "year"])
-    va = full.select(F.col("bng_ref").alias("a"), "year", F.col("vector").alias("_va"))
-    vb = full.select(F.col("bng_ref").alias("b"), "year", F.col("vector").alias("_vb"))
-    scored = new.join(va, ["a", "year"]).join(vb, ["b", "year"]).select(
-        "a", "b", "year", B.cosine_similarity("_va", "_vb").alias("similarity")
-    ).where(F.col("similarity").isNotNull())
-    return _top_k(graph.select("a", "b", "year", "similarity").unionByName(scored), k)
+    """One local-join round: any two out-neighbours of the same cell become candidates.
+
+    Each cell's out-list has ``k`` edges, so a round creates at most ``k * k`` pairs per cell,
+    keyed by that cell: no hub, however many cells point at it, gathers more than ``k`` edges.
+    The edges carry their target's vector, so candidate similarities are computed in place.
+    """
+    vec = full.select(F.col("bng_ref").alias("b"), "year", F.col("vector").alias("_vb"))
+    edges = graph.select("a", "b", "year").join(vec, ["b", "year"])
+    left = edges.select(F.col("a").alias("_src"), "year", F.col("b").alias("a"), F.col("_vb").alias("_va"))
+    right = edges.select(F.col("a").alias("_src"), "year", F.col("b").alias("b"), "_vb")
+    pairs = left.join(right, ["_src", "year"]).where(F.col("a") != F.col("b"))
+    scored = pairs.select("a", "b", "year", B.cosine_similarity("_va", "_vb").alias("similarity")).where(
+        F.col("similarity").isNotNull()
+    )
+    merged = graph.select("a", "b", "year", "similarity").unionByName(scored).dropDuplicates(["a", "b", "year"])
+    return _top_k(merged, k)

@@ -18,6 +18,7 @@ from rastergrid.constants import BNG_SRID, CELL_SIZE, N_BANDS, WGS84_SRID
 from rastergrid.functions import bands as B
 from rastergrid.functions import crs, geometry, grid
 from rastergrid.operators.sizing import broadcast_if_small
+from rastergrid.session import ship_package
 
 BUCKET_M = 1000
 
@@ -29,6 +30,7 @@ def import_areas(aoi: DataFrame) -> DataFrame:
     Columns: ``aoi_id, name, srid, status, wkb_hex, parts``; ``wkb_hex`` and ``parts`` only for
     ``ok`` rows.
     """
+    ship_package(aoi.sparkSession)
     parsed = aoi.withColumn("_g", geometry.read_wkt("wkt"))
     env = geometry.parts_envelope("_g.parts")
     out_of_range = (

@@ -26,6 +26,9 @@ UTM30N = 32630
 
 
 def _t(spark, root, name):
+    from rastergrid.session import ship_package
+
+    ship_package(spark)
     return read_table(spark, root, name)
 
 

@@ -31,3 +31,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared checkpoint folder for a job's working table."""
     base = checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_shipped: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in the Python workers of the session's executors.
+
+    Arrow UDFs and ``mapInPandas`` functions are defined in this package, so workers must be able
+    to import it. When it is not installed on the executors, a zip of it is added to the
+    SparkContext once, and Spark ships it to every executor.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _shipped:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="rastergrid-pkg-")
+    archive = os.path.join(out_dir, "rastergrid.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _shipped.add(key)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rastergrid.constants import BNG_SRID, WGS84_SRID
 from rastergrid.functions import crs, geometry
 from rastergrid.functions.time import in_years, utc_year
+from rastergrid.session import ship_package
 
 
 def stac_path() -> Column:
@@ -75,6 +76,7 @@ def catalog_scan(stac: DataFrame, bounds, years=None) -> DataFrame:
 
     Returns ``tile_id, path, crs, year``; an empty or missing year list means all years.
     """
+    ship_package(stac.sparkSession)
     env = bng_box_envelope(bounds)
     cond = bbox_overlaps(env)
     yc = in_years("datetime", years)
@@ -98,6 +100,7 @@ def index_scan(index: DataFrame, bounds, years=None) -> DataFrame:
     A tile is a distinct non-empty ``(path, year)``; its CRS is the code of any non-null ``crs``
     among its rows.
     """
+    ship_package(index.sparkSession)
     env = bng_box_envelope(bounds)
     cond = bbox_overlaps(env, "wgs84_west", "wgs84_south", "wgs84_east", "wgs84_north") & (F.col("path") != "")
     ys = sorted({int(y) for y in (years or [])})

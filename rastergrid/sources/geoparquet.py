@@ -70,6 +70,9 @@ def geo_export(df: DataFrame, path: str, srid: int, geometry_col: str = "geometr
     The geometry column is moved last and named ``geometry``. Returns the manifest
     ``file, rows`` (one row per written file).
     """
+    from rastergrid.session import ship_package
+
+    ship_package(df.sparkSession)
     cols = [c for c in df.columns if c != geometry_col]
     data = df.select(*cols, F.col(geometry_col).alias("geometry"))
     meta = json.dumps(geo_metadata("geometry", srid)).encode()
