@@ -135,23 +135,25 @@ def neighbour_similarity(vectors: DataFrame) -> DataFrame:
     """
     v = with_cell_corner(vectors.select("bng_ref", "year", "vector"))
     row_w = Window.partitionBy("year", "n").orderBy("e")
-    v = v.withColumns(
-        {
-            "_w": F.when(F.lag("e").over(row_w) == F.col("e") - 10, bands.cosine_similarity(F.lag("vector").over(row_w), "vector")),
-            "_w_ok": F.coalesce(F.lag("e").over(row_w) == F.col("e") - 10, F.lit(False)),
-            "_e": F.when(F.lead("e").over(row_w) == F.col("e") + 10, bands.cosine_similarity(F.lead("vector").over(row_w), "vector")),
-            "_e_ok": F.coalesce(F.lead("e").over(row_w) == F.col("e") + 10, F.lit(False)),
-        }
-    )
+    # Each edge's similarity is computed once, at its east (or north) cell; the west (or south)
+    # cell reads it with ``lead`` over the same ordering, which adds no shuffle or sort.
+    v = v.withColumns({
+        "_w_ok": F.coalesce(F.lag("e").over(row_w) == F.col("e") - 10, F.lit(False)),
+        "_w": F.when(F.lag("e").over(row_w) == F.col("e") - 10, bands.cosine_similarity(F.lag("vector").over(row_w), "vector")),
+    })
+    v = v.withColumns({
+        "_e_ok": F.coalesce(F.lead("_w_ok").over(row_w) & (F.lead("e").over(row_w) == F.col("e") + 10), F.lit(False)),
+        "_e": F.when(F.lead("e").over(row_w) == F.col("e") + 10, F.lead("_w").over(row_w)),
+    })
     col_w = Window.partitionBy("year", "e").orderBy("n")
-    v = v.withColumns(
-        {
-            "_s": F.when(F.lag("n").over(col_w) == F.col("n") - 10, bands.cosine_similarity(F.lag("vector").over(col_w), "vector")),
-            "_s_ok": F.coalesce(F.lag("n").over(col_w) == F.col("n") - 10, F.lit(False)),
-            "_n": F.when(F.lead("n").over(col_w) == F.col("n") + 10, bands.cosine_similarity(F.lead("vector").over(col_w), "vector")),
-            "_n_ok": F.coalesce(F.lead("n").over(col_w) == F.col("n") + 10, F.lit(False)),
-        }
-    )
+    v = v.withColumns({
+        "_s_ok": F.coalesce(F.lag("n").over(col_w) == F.col("n") - 10, F.lit(False)),
+        "_s": F.when(F.lag("n").over(col_w) == F.col("n") - 10, bands.cosine_similarity(F.lag("vector").over(col_w), "vector")),
+    })
+    v = v.withColumns({
+        "_n_ok": F.coalesce(F.lead("_s_ok").over(col_w) & (F.lead("n").over(col_w) == F.col("n") + 10), F.lit(False)),
+        "_n": F.when(F.lead("n").over(col_w) == F.col("n") + 10, F.lead("_s").over(col_w)),
+    })
     sims = F.array("_w", "_e", "_s", "_n")
     present = F.filter(sims, lambda x: x.isNotNull())
     n_nb = sum(F.col(c).cast("int") for c in ("_w_ok", "_e_ok", "_s_ok", "_n_ok"))
