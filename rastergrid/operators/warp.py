@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rastergrid.constants import GRID_MAX_E, GRID_MAX_N, NODATA
 from rastergrid.functions import bands as B
 from rastergrid.functions import crs
-from rastergrid.operators.pixels import affine_x, affine_y, distinct_pixels, with_tiles
+from rastergrid.operators.pixels import affine_x, affine_y, with_tiles
 
 # Cell-centre search radius around a pixel centre mapped to BNG, in metres per axis.
 SEARCH_RADIUS = 7.2
@@ -38,13 +38,18 @@ def _inverse_affine(x, y):
     return (F.col("e") * dx - F.col("b") * dy) / det, (F.col("a") * dy - F.col("d") * dx) / det
 
 
+def _one_per_position(pixels: DataFrame) -> DataFrame:
+    """One non-null vector per tile position; conflicting copies resolve to the smallest."""
+    return pixels.where(F.col("bands").isNotNull()).groupBy("path", "col", "row").agg(F.min("bands").alias("bands"))
+
+
 def nearest_cells(pixels: DataFrame, tiles: DataFrame) -> DataFrame:
     """Cells of each tile with the pixel under the cell centre, and its fractional position.
 
     Columns: ``path, year, srid, easting, northing, col, row, u, v, bands`` where ``(u, v)`` is
     the cell centre's fractional (col, row) position in the tile.
     """
-    d = distinct_pixels(pixels).where(F.col("bands").isNotNull())
+    d = _one_per_position(pixels)
     p = with_tiles(d, tiles).where(_is_utm("srid"))
     p = p.withColumns({"_px": affine_x(F.col("col") + 0.5, F.col("row") + 0.5),
                        "_py": affine_y(F.col("col") + 0.5, F.col("row") + 0.5)})
@@ -126,9 +131,7 @@ _CUBIC = (
 def _kernel_warp(pixels: DataFrame, tiles: DataFrame, cubic: bool) -> DataFrame:
     cells = nearest_cells(pixels, tiles)
     taps = _taps(cells, cubic)
-    src = distinct_pixels(pixels).where(F.col("bands").isNotNull()).dropDuplicates(["path", "col", "row"]).select(
-        "path", F.col("col").alias("tcol"), F.col("row").alias("trow"), "bands"
-    )
+    src = _one_per_position(pixels).select("path", F.col("col").alias("tcol"), F.col("row").alias("trow"), "bands")
     joined = taps.join(src, ["path", "tcol", "trow"])
     grouped = joined.groupBy("path", "year", "easting", "northing").agg(
         F.first("_nd").alias("_nd"),

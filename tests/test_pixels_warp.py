@@ -154,3 +154,20 @@ def test_mosaic_cells_output_shape(spark, root):
     for r in rows:
         assert len(r.geometry) == 93
         assert any(r[f"A{i:02d}"] != -128 for i in range(64))
+
+
+def test_conflicting_copies_give_one_cell(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from rastergrid.operators import catalog, warp
+
+    root = f"{data_root}/sf0.01"
+    stac = spark.read.parquet(f"{root}/stac_items.parquet")
+    real = spark.read.parquet(f"{root}/tile_pixels.parquet").where(F.col("bands").isNotNull()).limit(20)
+    # A made-up conflicting copy of every position: the same place with every band shifted by one.
+    shifted = real.withColumn("bands", F.transform("bands", lambda v: F.when(v < 100, v + 1).otherwise(v).cast("tinyint")))
+    pixels = real.unionByName(shifted)
+    out = warp.warp_nearest(pixels, catalog.tiles(stac))
+    keys = out.groupBy("path", "easting", "northing").count()
+    assert keys.where("count > 1").count() == 0
+    assert out.count() == warp.warp_nearest(real, catalog.tiles(stac)).count()
