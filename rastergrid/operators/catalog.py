@@ -106,7 +106,7 @@ def normalise(stac: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def write_normalised(stac: DataFrame, clean_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
+def write_normalised(stac: DataFrame, clean_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
     """Writes the clean catalog and its quarantine as Parquet tables."""
     clean, quarantine = normalise(stac)
     clean.write.mode(mode).parquet(clean_path)
@@ -122,57 +122,59 @@ def tiles(stac: DataFrame) -> DataFrame:
 # Current-catalog table kept by upserts
 
 UPSERT_COLUMNS = ("id", "updated", "datetime", "path", "proj_epsg")
-UPSERT_BUCKETS = 16
 
 
 def upsert_rows(items: DataFrame) -> DataFrame:
-    """Catalog items in the shape of the current-catalog table, with their hash bucket."""
-    return items.select(
-        "id", "updated", "datetime", F.col("assets.data.href").alias("path"), "proj_epsg",
-        F.pmod(F.xxhash64("id"), F.lit(UPSERT_BUCKETS)).cast("int").alias("bucket"),
-    )
+    """Catalog items in the shape of the current-catalog table."""
+    return items.select("id", "updated", "datetime", F.col("assets.data.href").alias("path"), "proj_epsg")
+
+
+def _latest_version(spark: SparkSession, table_path: str):
+    """Highest ``version=N`` folder of the table, or None for a new table."""
+    from pyarrow import fs as pafs
+
+    from rastergrid.sources.geoparquet import as_uri
 
+    filesystem, base = pafs.FileSystem.from_uri(as_uri(table_path))
+    info = filesystem.get_file_info(base)
+    if info.type == pafs.FileType.NotFound:
+        return None
+    found = [
+        int(f.base_name.split("=", 1)[1])
+        for f in filesystem.get_file_info(pafs.FileSelector(base))
+        if f.type == pafs.FileType.Directory and f.base_name.startswith("version=")
+    ]
+    return max(found) if found else None
 
-def upsert_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
+
+def upsert_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
     """Merges a batch of catalog items into the current-catalog table at ``table_path``.
 
-    New ids are inserted; a stored id is replaced only by a strictly later ``updated``. The table
-    is partitioned by a hash bucket of ``id``, and only buckets the batch touches are rewritten
-    (dynamic partition overwrite), so a merge costs the batch, not the whole catalog. The merged
-    buckets are checkpointed to the shared checkpoint folder before the overwrite, which cuts
-    their lineage from the files being replaced. Replaying a batch leaves the table unchanged.
+    New ids are inserted; a stored id is replaced only by a strictly later ``updated``, so an
+    equal ``updated`` leaves it unchanged and replaying a batch changes nothing. The table is
+    append-only: each merge writes the merged rows as the next ``version=N`` folder, and readers
+    take the highest version, so no file is ever rewritten or removed and a failed merge leaves
+    the previous version current. Returns the new version number.
     """
-    from rastergrid.session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    incoming = upsert_rows(batch)
-    try:
-        current = spark.read.parquet(table_path)
-    except Exception:
-        current = None
+    current = _latest_version(spark, table_path)
+    incoming = upsert_rows(batch).withColumn("_stored", F.lit(0))
     if current is None:
-        merged = incoming
+        merged, version = incoming, 1
     else:
-        touched = incoming.select("bucket").distinct()
-        stored = current.join(F.broadcast(touched), "bucket", "left_semi").select(*UPSERT_COLUMNS, "bucket")
-        merged = stored.withColumn("_stored", F.lit(1)).unionByName(incoming.withColumn("_stored", F.lit(0)))
-        w = Window.partitionBy("id").orderBy(F.col("updated").desc(), F.col("_stored").desc())
-        merged = merged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_stored")
-    if current is None:
-        w = Window.partitionBy("id").orderBy(F.col("updated").desc())
-        merged = merged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
+        stored = read_current(spark, table_path).withColumn("_stored", F.lit(1))
+        merged, version = stored.unionByName(incoming), current + 1
+    w = Window.partitionBy("id").orderBy(F.col("updated").desc(), F.col("_stored").desc())
+    merged = merged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_stored")
+    merged.write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/version={version}")
+    return version
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-catalog table: one row per id."""
-    return spark.read.parquet(table_path).select(*UPSERT_COLUMNS)
+    """The current-catalog table (its highest version): one row per id."""
+    version = _latest_version(spark, table_path)
+    if version is None:
+        raise FileNotFoundError(f"no catalog table at {table_path}")
+    return spark.read.parquet(f"{table_path.rstrip('/')}/version={version}").select(*UPSERT_COLUMNS)
 
 
 # ------------------------------------------------------------------------------------------

@@ -142,7 +142,7 @@ def quarantine(pixels: DataFrame, tiles: DataFrame) -> DataFrame:
     return s.select(*POSITION, F.explode(reasons).alias("reason"), "rows")
 
 
-def write_quarantine(pixels: DataFrame, tiles: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_quarantine(pixels: DataFrame, tiles: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Writes quarantined positions to a side table."""
     quarantine(pixels, tiles).write.mode(mode).parquet(path)
 

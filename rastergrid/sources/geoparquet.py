@@ -67,11 +67,18 @@ def reproject_wkb(blobs, from_srid: int, to_srid: int):
 def geo_export(df: DataFrame, path: str, srid: int, geometry_col: str = "geometry", source_srid: int = 27700) -> DataFrame:
     """Writes ``df`` as GeoParquet files under ``path`` with geometry transformed to ``srid``.
 
-    The geometry column is moved last and named ``geometry``. Returns the manifest
-    ``file, rows`` (one row per written file).
+    The geometry column is moved last and named ``geometry``. ``path`` must be new or empty.
+    Returns the manifest ``file, rows`` (one row per written file); writing happens when the
+    manifest is computed.
     """
+    from pyarrow import fs as pafs
+
     from rastergrid.session import ship_package
 
+    filesystem, base = pafs.FileSystem.from_uri(as_uri(path))
+    if filesystem.get_file_info(base).type != pafs.FileType.NotFound:
+        if filesystem.get_file_info(pafs.FileSelector(base)):
+            raise FileExistsError(f"{path} already holds files; export to a new folder")
     ship_package(df.sparkSession)
     cols = [c for c in df.columns if c != geometry_col]
     data = df.select(*cols, F.col(geometry_col).alias("geometry"))

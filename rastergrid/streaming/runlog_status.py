@@ -6,12 +6,14 @@ delivered twice count once. The result has one row per UTC hour window and statu
 
 The stream keeps its progress and state in a checkpoint folder, so a restarted query resumes from
 the last committed micro-batch: de-duplication state (per run id, bounded by a watermark on the
-arrival time ``logged_at``) and the window counts are restored, and the sink rewrites the whole
-result table for each batch, which makes a replayed batch harmless.
+arrival time ``logged_at``) and the window counts are restored. The sink adds each batch's complete result under
+its batch id, so a replayed batch only adds an identical copy; readers take the latest batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +69,10 @@ def start_status_stream(spark: SparkSession, source: str, schema, output_path: s
     result = _shape(hourly_status(once))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        # Each micro-batch holds the complete result; it is added under its batch id and a fresh
+        # attempt id, so a replayed batch adds an identical copy instead of replacing files.
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{output_path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
 
     writer = result.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -81,4 +86,19 @@ def run_status_stream(spark: SparkSession, source: str, schema, output_path: str
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-    return spark.read.parquet(output_path)
+    return read_status(spark, output_path)
+
+
+def read_status(spark: SparkSession, output_path: str) -> DataFrame:
+    """The latest complete result written by the stream: its highest batch, one attempt of it."""
+    from pyarrow import fs as pafs
+
+    from rastergrid.sources.geoparquet import as_uri
+
+    filesystem, base = pafs.FileSystem.from_uri(as_uri(output_path))
+    batches = [f for f in filesystem.get_file_info(pafs.FileSelector(base))
+               if f.type == pafs.FileType.Directory and f.base_name.startswith("batch_id=")]
+    last = max(batches, key=lambda f: int(f.base_name.split("=", 1)[1]))
+    attempts = sorted(f.base_name for f in filesystem.get_file_info(pafs.FileSelector(last.path))
+                      if f.type == pafs.FileType.Directory and f.base_name.startswith("attempt="))
+    return spark.read.parquet(f"{output_path.rstrip('/')}/{last.base_name}/{attempts[0]}")

@@ -38,6 +38,7 @@ def test_work_items_match_reference_squares(spark, root):
 
 
 def test_chunk_grid_squares(spark):
+    # Made-up requests for the test.
     df = spark.createDataFrame(
         [(1, "530000,180000,540000,190000", "2024", None, None, "t", None),
          (2, "530000,180000,550000,200000", "2024", 10000, None, "t", None),

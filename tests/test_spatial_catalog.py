@@ -81,6 +81,7 @@ def test_cell_spatial_filter(spark, root):
 
 
 def test_spatial_filter_hole_and_touch(spark):
+    # Made-up cells for the test.
     df = spark.createDataFrame(
         [("TQ30008000", 2024), ("TQ30108010", 2024), ("TQ30208020", 2024), ("TQ30508050", 2024), ("TQ31008100", 2024)],
         "bng_ref string, year smallint",
