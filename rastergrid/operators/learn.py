@@ -222,7 +222,7 @@ def ann_graph(vectors: DataFrame, k: int = 10, tables: int = 8, window: int = 12
     table leave the task. The union is cut to each cell's best ``k``. Work per vector is bounded
     by ``tables * 2 * window`` whatever the size of a partition cell, and the tie-break spreads a
     hot anchor over several range partitions, so it never lands in one task. The anchors are a
-    broadcast of checked size (``MAX_ANCHORS``). Optional ``refine`` rounds run a local join.
+    broadcast of bounded size (at most ``MAX_ANCHORS`` vectors in all). Optional ``refine`` rounds run a local join.
     """
     from rastergrid.session import checkpoint_dir
 
@@ -231,9 +231,10 @@ def ann_graph(vectors: DataFrame, k: int = 10, tables: int = 8, window: int = 12
     ship_package(spark)
     full = vectors.where(F.col("valid_bands") == N_BANDS).select("bng_ref", F.col("year").cast("int").alias("year"), "vector")
     sizes = {int(r.year): int(r["count"]) for r in full.groupBy("year").count().collect()}
-    per_year = {y: max(1, n // cell_size) for y, n in sizes.items()}
-    if sum(per_year.values()) * tables > MAX_ANCHORS:
-        raise ValueError("too many anchors to broadcast; raise cell_size")
+    # The anchor broadcast is bounded: beyond MAX_ANCHORS the partition cells grow instead, which
+    # keeps the work per vector fixed but lowers recall; a second anchor level would restore it.
+    cap = max(1, MAX_ANCHORS // max(1, tables * len(sizes)))
+    per_year = {y: min(cap, max(1, n // cell_size)) for y, n in sizes.items()}
     ranked = full.select(
         "year", "vector",
         *[F.xxhash64("bng_ref", F.lit(seed * 1000 + t)).alias(f"_h{t}") for t in range(tables)],
