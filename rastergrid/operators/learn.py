@@ -243,7 +243,9 @@ def ann_graph(vectors: DataFrame, k: int = 10, tables: int = 8, window: int = 12
     limit = F.create_map(*[x for y, m in per_year.items() for x in (F.lit(y), F.lit(m))])
     for t in range(tables):
         w = Window.partitionBy("year").orderBy(f"_h{t}")
-        rows = ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= limit[F.col("year")]) \
+        # The literal bound lets Spark cut each task's rows to the group limit before the shuffle.
+        rows = ranked.withColumn("_r", F.row_number().over(w)) \
+            .where((F.col("_r") <= max(per_year.values())) & (F.col("_r") <= limit[F.col("year")])) \
             .select("year", "vector").collect()
         for r in rows:
             anchors.setdefault((t, int(r.year)), []).append(np.asarray(r.vector, dtype="float64"))
