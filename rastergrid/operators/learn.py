@@ -76,15 +76,36 @@ def _partial_stats(centroids: dict):
     return run
 
 
-def _initial_centroids(vectors: DataFrame, k: int) -> dict:
-    """k distinct vectors per year, chosen by a hash of the cell reference (deterministic)."""
-    seeds = vectors.select("year", "bng_ref", "vector").withColumn("_h", F.xxhash64("vector")) \
-        .dropDuplicates(["year", "_h"])
+def _initial_centroids(vectors: DataFrame, k: int, candidates: int = 64) -> dict:
+    """k distinct vectors per year, chosen by a hash of the cell reference (deterministic).
+
+    The ``candidates * k`` cells of each year with the smallest hashes are taken with a
+    group-limited window (each task keeps only its own best rows before the shuffle); the first
+    ``k`` distinct vectors among them are the seeds. Only a year with fewer distinct vectors
+    among its candidates falls back to de-duplicating all of its vectors.
+    """
     w = Window.partitionBy("year").orderBy(F.xxhash64("bng_ref"), "bng_ref")
-    picked = seeds.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select("year", "vector").collect()
+    limit = candidates * k
+    picked = vectors.select("year", "bng_ref", "vector").withColumn("_r", F.row_number().over(w)) \
+        .where(F.col("_r") <= limit).select("year", "_r", "vector").collect()
     out: dict = {}
-    for r in picked:
-        out.setdefault(int(r.year), []).append(np.nan_to_num(np.asarray(r.vector, dtype="float64"), nan=0.0))
+    counts: dict = {}
+    for r in sorted(picked, key=lambda r: (r.year, r._r)):
+        counts[int(r.year)] = counts.get(int(r.year), 0) + 1
+        v = np.nan_to_num(np.asarray(r.vector, dtype="float64"), nan=0.0)
+        seen = out.setdefault(int(r.year), [])
+        if len(seen) < k and not any(np.array_equal(v, s) for s in seen):
+            seen.append(v)
+    short = [y for y, seen in out.items() if len(seen) < k and counts[y] >= limit]
+    if short:
+        rest = vectors.where(F.col("year").isin(short)).select("year", "bng_ref", "vector") \
+            .withColumn("_h", F.xxhash64("vector")).dropDuplicates(["year", "_h"])
+        w2 = Window.partitionBy("year").orderBy(F.xxhash64("bng_ref"), "bng_ref")
+        for r in rest.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k).select("year", "vector").collect():
+            seen = out[int(r.year)]
+            v = np.nan_to_num(np.asarray(r.vector, dtype="float64"), nan=0.0)
+            if len(seen) < k and not any(np.array_equal(v, s) for s in seen):
+                seen.append(v)
     return {y: np.array(v) for y, v in out.items()}
 
 
