@@ -22,7 +22,7 @@ _PARTS_ARROW = pa.list_(pa.list_(pa.list_(pa.float64())))
 # ----------------------------------------------------------------------------------------------
 # Reading WKT and WKB (pure Python helpers, used per row inside Arrow UDFs)
 
-_TOKEN = re.compile(r"\s*(?:([A-Za-z]+)|(\()|(\))|(,)|([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?))")
+_TOKEN = re.compile(r"\s*(?:([A-Za-z]+)|(\()|(\))|(,)|([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)(?=[\s,()]|$))")
 
 
 class GeometryError(ValueError):

@@ -52,7 +52,7 @@ def asset_paths(stac: DataFrame, index: DataFrame) -> DataFrame:
     p = F.col("path")
     rest = F.substr(p, F.lit(6), F.length(p))
     slash = F.instr(rest, "/")
-    key = F.when(~p.startswith("s3://"), p).when(slash > 0, F.substr(rest, slash + 1, F.length(rest))).otherwise(F.lit(""))
+    key = F.when(~p.startswith("s3://"), p).when(slash > 0, F.substr(rest, slash + 1, F.length(rest))).when(p.isNotNull(), F.lit(""))
     bucket = F.when(p.startswith("s3://"), F.when(slash > 0, F.substr(rest, F.lit(1), slash - 1)).otherwise(rest))
     return rows.select(
         "source", "tile", "path", key.alias("object_key"), bucket.alias("bucket"),

@@ -11,7 +11,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from rastergrid.constants import N_BANDS
@@ -30,10 +29,7 @@ def _matrix(series: pd.Series) -> np.ndarray:
 # ------------------------------------------------------------------------------------------
 # k-means (Lloyd's algorithm, to an exact fixed point)
 
-_STATS_SCHEMA = StructType([
-    StructField("year", IntegerType()), StructField("cluster", IntegerType()), StructField("n", LongType()),
-    StructField("sums", StringType()), StructField("far_d", DoubleType()), StructField("far_v", StringType()),
-])
+_STATS_SCHEMA = "year int, cluster int, n long, sums array<double>, far_d double, far_v array<double>"
 
 
 def _assign(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,12 +38,9 @@ def _assign(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return idx, np.sqrt(np.maximum(d2[np.arange(len(x)), idx], 0.0))
 
 
-def _encode(v: np.ndarray) -> str:
-    return v.astype("float64").tobytes().hex()
-
-
-def _decode(s: str) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex(s), dtype="float64")
+def _element_sums(column: str):
+    """Sums a column of 64-element arrays by element, as an array."""
+    return F.array(*[F.sum(F.get(column, i)) for i in range(N_BANDS)]).alias(column)
 
 
 def _partial_stats(centroids: dict):
@@ -70,7 +63,7 @@ def _partial_stats(centroids: dict):
                     if dist[j] > fd:
                         fd, fv = float(dist[j]), x[j]
                     acc[key] = (n + int(sel.sum()), s + x[sel].sum(0), fd, fv)
-        rows = [(y, k, n, _encode(s), fd, _encode(fv)) for (y, k), (n, s, fd, fv) in acc.items()]
+        rows = [(y, k, n, s, fd, fv) for (y, k), (n, s, fd, fv) in acc.items()]
         yield pd.DataFrame(rows, columns=["year", "cluster", "n", "sums", "far_d", "far_v"])
 
     return run
@@ -109,14 +102,14 @@ def _initial_centroids(vectors: DataFrame, k: int, candidates: int = 64) -> dict
     return {y: np.array(v) for y, v in out.items()}
 
 
-def kmeans(vectors: DataFrame, k: int = 16, max_iter: int = 300, tol: float = 1e-13) -> DataFrame:
+def kmeans(vectors: DataFrame, k: int = 16, max_iter: int = 10_000, tol: float = 1e-13) -> DataFrame:
     """Clusters each year's vectors into ``k`` groups (NULL elements as 0).
 
     Each iteration is one pass over the vectors: tasks assign points to the nearest centroid and
-    emit per-(year, cluster) sums, counts and their farthest point; the driver combines these
-    small rows into new centroids. An empty cluster is re-seeded with the point farthest from its
+    emit per-(year, cluster) sums, counts and their farthest point; Spark adds these up, and the
+    driver turns one row per year and cluster into new centroids. An empty cluster is re-seeded with the point farthest from its
     centroid. Iteration stops at a fixed point, when no centroid moves by more than ``tol``
-    relative to the centroids' scale. The input is checkpointed
+    relative to the centroids' scale; without one after ``max_iter`` passes it raises. The input is checkpointed
     first so each pass reads materialised vectors, not the whole lineage.
     """
     from rastergrid.session import checkpoint_dir
@@ -128,15 +121,10 @@ def kmeans(vectors: DataFrame, k: int = 16, max_iter: int = 300, tol: float = 1e
     cents = {y: c.copy() for y, c in _initial_centroids(data, k).items()}
     for _ in range(max_iter):
         b = spark.sparkContext.broadcast(cents)
-        stats = data.select("year", "vector").mapInPandas(_partial_stats(b.value), _STATS_SCHEMA).collect()
+        stats = data.select("year", "vector").mapInPandas(_partial_stats(b.value), _STATS_SCHEMA).groupBy("year", "cluster").agg(
+            F.sum("n").alias("n"), _element_sums("sums"), F.max(F.struct("far_d", "far_v")).alias("far")).collect()
         b.unpersist()
-        acc: dict = {}
-        for r in stats:
-            key = (r.year, r.cluster)
-            n, s, fd, fv = acc.get(key, (0, np.zeros(N_BANDS), -1.0, None))
-            if r.far_d > fd:
-                fd, fv = r.far_d, _decode(r.far_v)
-            acc[key] = (n + r.n, s + _decode(r.sums), fd, fv)
+        acc = {(r.year, r.cluster): (r.n, np.array(r.sums), r.far.far_d, np.array(r.far.far_v)) for r in stats}
         new = {}
         moved = False
         for year, c in cents.items():
@@ -159,6 +147,8 @@ def kmeans(vectors: DataFrame, k: int = 16, max_iter: int = 300, tol: float = 1e
         cents = new
         if not moved:
             break
+    else:
+        raise RuntimeError(f"k-means still moves after {max_iter} passes")
     final = spark.sparkContext.broadcast(cents)
 
     def label(batches):
@@ -187,7 +177,7 @@ def _moments(mean: np.ndarray):
             x = _matrix(pdf["vector"]) - mean
             n += len(x)
             s += x.T @ x
-        yield pd.DataFrame({"n": [n], "m": [s.tobytes().hex()]})
+        yield pd.DataFrame({"i": range(N_BANDS), "n": n, "m": list(s)})
 
     return run
 
@@ -196,17 +186,18 @@ def pca(vectors: DataFrame, components: int = 3) -> DataFrame:
     """Projects full vectors (all 64 elements) of all years onto their top principal components.
 
     Two passes: the mean vector (native aggregation), then per-task centred cross-products
-    ``X^T X`` (64 x 64) summed on the driver. Eigenvectors of the population covariance are signed
+    ``X^T X`` (64 x 64), which Spark sums row by row. Eigenvectors of the population covariance are signed
     so their largest-magnitude element is positive; scores are native dot products.
     """
     ship_package(vectors.sparkSession)
     full = vectors.where(F.col("valid_bands") == N_BANDS).select("bng_ref", "year", "vector")
     mean_row = full.agg(*[F.avg(F.get("vector", i)) for i in range(N_BANDS)]).first()
     mean = np.array([float(v) if v is not None else 0.0 for v in mean_row])
-    parts = full.select("vector").mapInPandas(_moments(mean), "n long, m string").collect()
-    n = sum(r.n for r in parts)
-    cov = sum((np.frombuffer(bytes.fromhex(r.m)).reshape(N_BANDS, N_BANDS) for r in parts if r.n), np.zeros((N_BANDS, N_BANDS)))
-    cov = cov / max(n, 1)
+    parts = full.select("vector").mapInPandas(_moments(mean), "i int, n long, m array<double>").groupBy("i").agg(
+        F.sum("n").alias("n"), _element_sums("m")).orderBy("i").collect()
+    cov = np.array([r.m for r in parts]).reshape(-1, N_BANDS) / max(parts[0].n if parts else 0, 1)
+    if not len(cov):
+        cov = np.zeros((N_BANDS, N_BANDS))
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1][:components]
     comps = vecs[:, order].T

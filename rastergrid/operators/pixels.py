@@ -3,9 +3,9 @@
 ``tile_pixels`` holds ``(path, col, row, bands)`` rows of windows read from tiles. Positions
 can repeat (read twice, sometimes once failed as NULL bands), and one busy tile may hold a large
 share of all rows. Aggregations therefore key on the position ``(path, col, row)``, never on the
-path alone, and per-tile summaries aggregate partially inside tasks before their shuffle. The
-tile catalog is joined as a size-checked broadcast, so the busy tile's pixels never converge on
-one task.
+path alone, and per-tile summaries aggregate partially inside tasks before their shuffle. Spark
+broadcasts the tile catalog while its bytes stay under the session's threshold; beyond that, adaptive
+execution splits the busy tile's pixels over tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from rastergrid.constants import N_BANDS, NODATA
 from rastergrid.functions import bands as B
-from rastergrid.operators.sizing import broadcast_if_small
 
 POSITION = ("path", "col", "row")
 
@@ -26,7 +25,7 @@ def nodata_filter(pixels: DataFrame) -> DataFrame:
 
 
 def _tile_side(tiles: DataFrame, cols) -> DataFrame:
-    return broadcast_if_small(tiles.select(*cols))
+    return tiles.select(*cols)
 
 
 def distinct_pixels(pixels: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def distinct_pixels(pixels: DataFrame) -> DataFrame:
 
 
 def with_tiles(pixels: DataFrame, tiles: DataFrame, cols=("path", "srid", "year", "a", "b", "c", "d", "e", "f")) -> DataFrame:
-    """Inner join of pixels to the clean tiles on path (broadcast when the catalog is small)."""
+    """Inner join of pixels to the clean tiles on path."""
     return pixels.join(_tile_side(tiles, cols), "path")
 
 
@@ -102,13 +101,13 @@ def pixel_windows(tiles: DataFrame, box, srid: int) -> DataFrame:
 
 def window_scan(pixels: DataFrame, windows: DataFrame) -> DataFrame:
     """Distinct pixels that fall inside their tile's window; tiles without a window give none."""
-    w = broadcast_if_small(windows.select("path", "col_off", "row_off", "width_px", "height_px"))
-    p = distinct_pixels(pixels).join(w, "path")
+    w = windows.select("path", "col_off", "row_off", "width_px", "height_px")
+    p = pixels.join(w, "path")
     inside = (
         (F.col("col") >= F.col("col_off")) & (F.col("col") < F.col("col_off") + F.col("width_px"))
         & (F.col("row") >= F.col("row_off")) & (F.col("row") < F.col("row_off") + F.col("height_px"))
     )
-    return p.where(inside).select("path", "col", "row", "bands")
+    return distinct_pixels(p.where(inside).select("path", "col", "row", "bands"))
 
 
 def _position_summary(pixels: DataFrame) -> DataFrame:
@@ -131,7 +130,7 @@ def quarantine(pixels: DataFrame, tiles: DataFrame) -> DataFrame:
     memory however often a position repeats.
     """
     s = _position_summary(pixels)
-    known = broadcast_if_small(tiles.select(F.col("path").alias("_known")).distinct())
+    known = tiles.select(F.col("path").alias("_known")).distinct()
     s = s.join(known, s["path"] == known["_known"], "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("valued") < F.col("rows"), F.lit("null_bands")),

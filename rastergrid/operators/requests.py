@@ -32,7 +32,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """
     b = _pieces(F.col("bounds"))
     bounds_ok = F.forall(b, lambda p: p.rlike(_INT_PIECE))
-    nums = F.transform(b, lambda p: p.try_cast("bigint"))
+    # As doubles, numbers of any length can be compared with the grid's limits.
+    nums = F.transform(b, lambda p: p.try_cast("double"))
     four = bounds_ok & (F.size(b) == 4)
     minx, miny, maxx, maxy = (F.get(nums, i) for i in range(4))
     years_text = F.regexp_replace(F.trim(F.coalesce(F.col("years"), F.lit(""))), r"^,+|,+$", "")

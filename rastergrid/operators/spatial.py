@@ -3,8 +3,7 @@
 Areas arrive as WKT with an EPSG code. :func:`import_areas` reads them (an Arrow UDF over a small
 table), rejects rows without a CRS and keeps the CRS with each geometry. Cells are matched to
 areas by an equi-join on 1 km buckets: each area lists the buckets its envelope (grown by one
-cell) covers, each cell falls in exactly one bucket, and the area side is broadcast after a size
-check. Buckets lying wholly inside an area accept their cells without the exact test; the others
+cell) covers, and each cell falls in exactly one bucket. Buckets lying wholly inside an area accept their cells without the exact test; the others
 run the exact polygon-square test in the JVM.
 """
 
@@ -17,7 +16,6 @@ from pyspark.sql.window import Window
 from rastergrid.constants import BNG_SRID, CELL_SIZE, N_BANDS, WGS84_SRID
 from rastergrid.functions import bands as B
 from rastergrid.functions import crs, geometry, grid
-from rastergrid.operators.sizing import broadcast_if_small
 from rastergrid.session import ship_package
 
 BUCKET_M = 1000
@@ -77,7 +75,7 @@ def match_cells(cells: DataFrame, areas: DataFrame, keep=("bng_ref", "year")) ->
     ``cells`` needs ``bng_ref``; other columns in ``keep`` are carried along. Boundaries count;
     squares strictly inside a hole do not match.
     """
-    buckets = broadcast_if_small(_area_buckets(areas))
+    buckets = _area_buckets(areas)
     b = grid.ref_bounds("bng_ref")
     c = cells.select(*keep).withColumn("_b", b).where(F.col("_b.size") == CELL_SIZE).select(
         *keep, F.col("_b.minx").alias("_e"), F.col("_b.miny").alias("_n")

@@ -16,7 +16,6 @@ from rastergrid.constants import BAND_COLUMNS, CHUNK_SIZES, RESAMPLING_METHODS
 from rastergrid.functions import bands as B
 from rastergrid.functions import grid, wkb
 from rastergrid.operators import catalog, requests, warp
-from rastergrid.operators.sizing import broadcast_if_small
 
 OUTPUT_COLUMNS = ["bng_ref", "year", *BAND_COLUMNS, "easting", "northing", "geometry"]
 
@@ -61,14 +60,14 @@ def ingest_cells(spark: SparkSession, stac: DataFrame, pixels: DataFrame, bounds
         "path", "year", F.col("minx").alias("_cx"), F.col("miny").alias("_cy")
     )
     tiles = catalog.tiles(stac)
-    tiles = tiles.join(broadcast_if_small(found.select("path").distinct()), "path", "left_semi")
-    px = pixels.join(broadcast_if_small(found.select("path").distinct()), "path", "left_semi")
+    tiles = tiles.join(found.select("path").distinct(), "path", "left_semi")
+    px = pixels.join(found.select("path").distinct(), "path", "left_semi")
     warped = {"nearest": warp.warp_nearest, "bilinear": warp.warp_bilinear, "cubic": warp.warp_cubic}[resampling](px, tiles)
     s = int(chunk_size)
     placed = warped.withColumns({
         "_cx": (F.floor(F.col("easting") / s) * s).cast("int"),
         "_cy": (F.floor(F.col("northing") / s) * s).cast("int"),
-    }).join(broadcast_if_small(wanted), ["path", "year", "_cx", "_cy"], "left_semi")
+    }).join(wanted, ["path", "year", "_cx", "_cy"], "left_semi")
     mosaic = warp.mosaic_first_valid(placed.select("path", "year", "easting", "northing", "bands"))
     return to_output(mosaic)
 

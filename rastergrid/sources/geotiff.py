@@ -19,6 +19,7 @@ import zlib
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # TIFF tag numbers used by the reader.
 TAGS = {
@@ -189,19 +190,21 @@ def tiff_blocks(spark: SparkSession, paths: DataFrame, window=None) -> DataFrame
 def tiff_pixels(spark: SparkSession, paths: DataFrame, window=None) -> DataFrame:
     """Pixels ``(path, col, row, bands)`` of the files, or of a pixel window of each.
 
-    Blocks are spread over tasks by a hash of ``(path, block)``; planar files are reassembled by
-    grouping a block's planes, which are few and bounded by the band count.
+    Blocks are spread over tasks by a hash of ``(path, block)``. A planar file's block has a part
+    for each band; they are listed in one row, so that they are decoded together.
     """
-    blocks = tiff_blocks(spark, paths, window).repartition("path", "bcol", "brow")
+    part = F.struct("plane", "offset", "length")
+    blocks = tiff_blocks(spark, paths, window).groupBy("path", "bcol", "brow").agg(
+        F.sort_array(F.collect_list(part)).alias("parts"))
 
     def run(batches):
         headers = {}
         for pdf in batches:
             out = []
-            for (path, bcol, brow), g in pdf.groupby(["path", "bcol", "brow"]):
+            for path, bcol, brow, parts in pdf.itertuples(index=False):
                 h = headers.get(path) or headers.setdefault(path, read_header(path))
                 f = _open(path)
-                planes = [decode_block(h, f.read_at(int(x.length), int(x.offset))) for x in g.sort_values("plane").itertuples()]
+                planes = [decode_block(h, f.read_at(x["length"], x["offset"])) for x in parts]
                 f.close()
                 a = np.concatenate(planes, axis=2) if len(planes) > 1 else planes[0]
                 rows_, cols_ = np.mgrid[0:h["block_h"], 0:h["block_w"]]
