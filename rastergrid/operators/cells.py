@@ -18,6 +18,8 @@ from pyspark.sql.window import Window
 
 from rastergrid.constants import BAND_COLUMNS, N_BANDS
 from rastergrid.functions import bands, grid
+from rastergrid.operators.components import components
+from rastergrid.session import saved
 
 CHANGE_THRESHOLD = 0.5
 
@@ -180,6 +182,32 @@ def year_change(vectors: DataFrame) -> DataFrame:
     )
 
 
+def change_regions(changes: DataFrame) -> DataFrame:
+    """Regions of changed cells of the same two years that touch along an edge, of any size and shape.
+
+    Cells next to each other in a grid row first become runs (a window over one row of the grid, at
+    most 70,000 cells), so the graph holds one node per run and one link per pair of touching runs.
+    """
+    years = ["year_from", "year_to"]
+    changed = with_cell_corner(changes.where("changed").select("bng_ref", *years, "similarity"))
+    row = Window.partitionBy(*years, "n").orderBy("e")
+    begins = F.when(F.coalesce(F.lag("e").over(row) != F.col("e") - 10, F.lit(True)), F.col("e"))
+    starts = changed.withColumn("start", begins).withColumn("start", F.last("start", ignorenulls=True).over(row))
+    # Two years, row and first column of a run, in 12, 12, 17 and 17 bits.
+    run = F.lit(0).cast("long")
+    for value, bits in ((F.col("year_from"), 12), (F.col("year_to"), 12), (F.col("n") / 10, 17), (F.col("start") / 10, 17)):
+        run = F.shiftleft(run, bits).bitwiseOR(value.cast("long"))
+    runs = saved(starts.withColumn("run", run), "changed-runs")
+    north = runs.select(*years, "e", (F.col("n") - 10).alias("n"), F.col("run").alias("other"))
+    found = components(runs.join(north, [*years, "e", "n"]).select("run", "other"), "run", "other")
+    region = F.coalesce("component", "run")
+    return runs.join(found.withColumnRenamed("node", "run"), "run", "left").groupBy(region.alias("region_run"), *years).agg(
+        F.min("bng_ref").alias("region"), F.count("*").alias("cells"), (100 * F.count("*")).alias("area_m2"),
+        F.min("e").alias("minx"), F.min("n").alias("miny"), (F.max("e") + 10).alias("maxx"), (F.max("n") + 10).alias("maxy"),
+        F.avg("similarity").alias("mean_similarity")).select(
+        "region", *years, "cells", "area_m2", "minx", "miny", "maxx", "maxy", "mean_similarity")
+
+
 def change_hotspots(changes: DataFrame, top: int = 20, min_pairs: int = 100) -> DataFrame:
     """The 10 km squares and years with the largest share of cells changed since the year before.
 

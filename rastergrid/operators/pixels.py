@@ -210,3 +210,24 @@ def native_mosaic_first_valid(pixels: DataFrame, tiles: DataFrame) -> DataFrame:
     return agg.where(F.col("_first").isNotNull()).select(
         "srid", "year", "x", "y", F.col("_first.path").alias("path"), "tiles", F.col("_first.bands").alias("bands")
     )
+
+
+def overlap_agreement(clean: DataFrame, tiles: DataFrame) -> DataFrame:
+    """How well each pair of same-CRS, same-year tiles agrees at the places where both have data.
+
+    ``clean`` has one vector per tile position (:func:`dedupe`). ``places`` counts the shared places;
+    ``max_diff`` and ``within_one`` compare the codes of each band that both tiles hold there, and are
+    null where there is none. Places are joined on their coordinates, so only true overlaps meet.
+    """
+    i, j = F.col("col") + 0.5, F.col("row") + 0.5
+    placed = with_tiles(clean.where(B.has_data("bands")), tiles).select(
+        "srid", "year", affine_x(i, j).alias("x"), affine_y(i, j).alias("y"), "path", "bands")
+    first, second = (placed.withColumnsRenamed({"path": f"path_{s}", "bands": f"bands_{s}"}) for s in "ab")
+    apart = F.zip_with("bands_a", "bands_b", lambda a, b: F.when((a != NODATA) & (b != NODATA), F.abs(a.cast("int") - b)))
+    met = first.join(second, ["srid", "year", "x", "y"]).where("path_a < path_b").select(
+        "srid", "year", "path_a", "path_b", F.array_compact(apart).alias("apart"))
+    sums = met.groupBy("srid", "year", "path_a", "path_b").agg(
+        F.count("*").alias("places"), F.max(F.array_max("apart")).alias("max_diff"),
+        F.sum(F.size(F.filter("apart", lambda d: d <= 1))).alias("near"), F.sum(F.size("apart")).alias("codes"))
+    return sums.select("srid", "year", "path_a", "path_b", "places", "max_diff",
+                       F.when(F.col("codes") > 0, F.col("near") / F.col("codes")).alias("within_one"))

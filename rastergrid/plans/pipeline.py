@@ -17,6 +17,7 @@ from rastergrid.functions import bands as B
 from rastergrid.functions import grid, wkb
 from rastergrid.operators import catalog, requests, warp
 
+WARPS = {"nearest": warp.warp_nearest, "bilinear": warp.warp_bilinear, "cubic": warp.warp_cubic}
 OUTPUT_COLUMNS = ["bng_ref", "year", *BAND_COLUMNS, "easting", "northing", "geometry"]
 
 
@@ -62,7 +63,7 @@ def ingest_cells(spark: SparkSession, stac: DataFrame, pixels: DataFrame, bounds
     tiles = catalog.tiles(stac)
     tiles = tiles.join(found.select("path").distinct(), "path", "left_semi")
     px = pixels.join(found.select("path").distinct(), "path", "left_semi")
-    warped = {"nearest": warp.warp_nearest, "bilinear": warp.warp_bilinear, "cubic": warp.warp_cubic}[resampling](px, tiles)
+    warped = WARPS[resampling](px, tiles)
     s = int(chunk_size)
     placed = warped.withColumns({
         "_cx": (F.floor(F.col("easting") / s) * s).cast("int"),
@@ -72,15 +73,16 @@ def ingest_cells(spark: SparkSession, stac: DataFrame, pixels: DataFrame, bounds
     return to_output(mosaic)
 
 
-def to_output(cells: DataFrame) -> DataFrame:
-    """Mosaicked ``easting, northing, year, bands`` cells -> the output table shape."""
+def to_output(cells: DataFrame, keep=()) -> DataFrame:
+    """Mosaicked ``easting, northing, year, bands`` cells -> the output table shape, after columns ``keep``."""
     out = cells.where(B.has_data("bands")).select(
+        *keep,
         grid.grid_ref("easting", "northing").alias("bng_ref"),
         F.col("year").cast("smallint").alias("year"),
         *B.widen_bands("bands"),
         "easting", "northing",
     )
-    return wkb.with_cell_polygon(out, "easting", "northing", "geometry").select(*OUTPUT_COLUMNS)
+    return wkb.with_cell_polygon(out, "easting", "northing", "geometry").select(*keep, *OUTPUT_COLUMNS)
 
 
 def write_cells(df: DataFrame, table_name: str | None = None, output_path: str | None = None,

@@ -181,6 +181,16 @@ def ingest_table_audit(spark: SparkSession, root: str) -> DataFrame:
     return runlog.table_audit(_t(spark, root, "ingest_log"), _t(spark, root, "cell_embeddings"))
 
 
+def ingest_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Runs outstanding work items over the raster files; cells and attempts go to new tables."""
+    from rastergrid.plans.rerun import rerun
+    from rastergrid.session import scratch_path
+
+    base = scratch_path(spark, "ingest-rerun")
+    return rerun(_t(spark, root, "ingest_requests"), _t(spark, root, "ingest_log"), _t(spark, root, "raster_files"),
+                 f"{base}/cells", f"{base}/log")
+
+
 # -- cells ------------------------------------------------------------------------------------
 
 def cell_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -227,6 +237,11 @@ def cell_change_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return cells.change_hotspots(cells.year_change(_vectors(spark, root)))
 
 
+def cell_change_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Connected regions of cells that changed between two years."""
+    return cells.change_regions(cells.year_change(_vectors(spark, root)))
+
+
 def cell_similarity_topk(spark: SparkSession, root: str, query_ref: str = QUERY_CELL, k: int = 10) -> DataFrame:
     ce = _t(spark, root, "cell_embeddings")
     query = cells.cell_vectors(ce.where(F.col("bng_ref") == query_ref)).select("year", "vector")
@@ -322,6 +337,28 @@ def warp_cubic(spark: SparkSession, root: str) -> DataFrame:
     return warp.warp_cubic(_pixels(spark, root), _tiles(spark, root))
 
 
+def warp_nearest_mosaic(spark: SparkSession, root: str) -> DataFrame:
+    """The first valid tile's vector of every 10 m cell and year."""
+    clean = pixels.dedupe(_pixels(spark, root)).drop("copies")
+    warped = warp.warp_nearest(clean, _tiles(spark, root))
+    return warp.mosaic_first_valid(warped.select("path", "year", "easting", "northing", "bands"))
+
+
+def tile_overlap_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How well overlapping tiles agree."""
+    return pixels.overlap_agreement(pixels.dedupe(_pixels(spark, root)), _tiles(spark, root))
+
+
+def geotiff_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Pixels of the readable raster files; the others are listed in a table of the shared folder."""
+    from rastergrid.session import saved
+    from rastergrid.sources import geotiff
+
+    files = _t(spark, root, "raster_files")
+    checked = saved(geotiff.file_errors(files), "raster-file-errors")
+    return geotiff.file_pixels(files.join(checked.where("error IS NULL"), "path", "left_semi"))
+
+
 # -- pipeline ---------------------------------------------------------------------------------
 
 def ingest_cells(spark: SparkSession, root: str, bounds=LONDON_BOUNDS, years=LONDON_YEARS) -> DataFrame:

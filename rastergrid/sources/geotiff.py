@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +52,13 @@ def _open(path: str):
 
 
 def read_header(path: str) -> dict:
-    """Parses the first image directory of a (Big)TIFF with ranged reads."""
-    f = _open(path)
+    """Parses the first image directory of the (Big)TIFF at ``path`` with ranged reads."""
+    with _open(path) as f:
+        return parse_header(f, path)
+
+
+def parse_header(f: pa.NativeFile, path: str) -> dict:
+    """Parses the first image directory of an open (Big)TIFF; further images are overviews."""
     head = f.read_at(16, 0)
     order = {b"II": "<", b"MM": ">"}.get(head[:2])
     if order is None:
@@ -86,7 +93,6 @@ def read_header(path: str) -> dict:
             off = struct.unpack(order + ("Q" if big else "I"), value[: 8 if big else 4])[0]
             data = f.read_at(nbytes, off)
         tags[wanted[tag]] = list(struct.unpack(order + fmt * cnt, data))
-    f.close()
     return _describe(path, order, tags)
 
 
@@ -118,11 +124,12 @@ def _describe(path: str, order: str, t: dict) -> dict:
         affine = (sx, 0.0, x - i * sx, 0.0, -sy, y + j * sy)
     else:
         raise TiffError("no georeferencing")
-    srid = None
     keys = t.get("GeoKeyDirectory", [])
-    for k in range(4, len(keys), 4):
-        if keys[k] in (3072, 2048) and keys[k + 1] == 0:
-            srid = keys[k + 3]
+    geo = {keys[k]: keys[k + 3] for k in range(4, len(keys) - 3, 4) if keys[k + 1] == 0}
+    srid = geo.get(3072, geo.get(2048))
+    if geo.get(1025) == 2:  # the coordinates are those of pixel centres, not corners
+        a, b, c, d, e, f = affine
+        affine = (a, b, c - (a + b) / 2, d, e, f - (d + e) / 2)
     return {
         "path": path, "order": order, "width": width, "height": height, "bands": spp, "planar": planar,
         "block_w": bw, "block_h": bh, "offsets": list(offsets), "counts": list(counts), "compression": comp,
@@ -239,3 +246,120 @@ def tiff_catalog(spark: SparkSession, paths: DataFrame) -> DataFrame:
 
     schema = "path string, srid int, a double, b double, c double, d double, e double, f double, width int, height int"
     return paths.select("path").mapInPandas(run, schema)
+
+
+# ------------------------------------------------------------------------------------------
+# Files held as rows
+
+SCAN_SCHEMA = "path string, year int, srid int, col int, row int, x double, y double, bands array<tinyint>"
+
+
+def _meets(h: dict, col: int, row: int, box) -> bool:
+    """Whether the block that begins at a pixel meets ``box`` (xmin, ymin, xmax, ymax in the file's CRS)."""
+    a, b, c, d, e, f = h["affine"]
+    corners = [(u, v) for u in (col, col + h["block_w"]) for v in (row, row + h["block_h"])]
+    xs, ys = [a * u + b * v + c for u, v in corners], [d * u + e * v + f for u, v in corners]
+    return min(xs) <= box[2] and max(xs) >= box[0] and min(ys) <= box[3] and max(ys) >= box[1]
+
+
+def _file_blocks(content: bytes, h: dict, box=None) -> Iterator[tuple[int, int, np.ndarray]]:
+    """First column, first row and codes ``(rows, cols, bands)`` of each block, without padding."""
+    planes = h["bands"] if h["planar"] == 2 else 1
+    across, down = -(-h["width"] // h["block_w"]), -(-h["height"] // h["block_h"])
+    if len(h["offsets"]) < planes * across * down:
+        raise TiffError("blocks are missing")
+    for block in range(across * down):
+        row, col = block // across * h["block_h"], block % across * h["block_w"]
+        if box is not None and not _meets(h, col, row, box):
+            continue
+        parts = []
+        for i in range(block, planes * across * down, across * down):
+            raw = content[h["offsets"][i]:h["offsets"][i] + h["counts"][i]]
+            if not raw or len(raw) < h["counts"][i]:
+                raise TiffError("pixel data is missing")
+            parts.append(decode_block(h, raw))
+        codes = np.concatenate(parts, axis=2) if len(parts) > 1 else parts[0]
+        yield col, row, codes[:h["height"] - row, :h["width"] - col]
+
+
+def _file_header(content: bytes | None) -> dict:
+    if not content:
+        raise TiffError("no content")
+    h = parse_header(pa.BufferReader(content), "")
+    if h["bands"] != 64:
+        raise TiffError("not 64 bands")
+    return h
+
+
+def file_errors(files: DataFrame) -> DataFrame:
+    """``path, error`` of each file of ``files`` (``path, content``); null where all its pixels can be read."""
+    from rastergrid.session import ship_package
+
+    ship_package(files.sparkSession)
+
+    def error(content: bytes | None) -> str | None:
+        try:
+            for _ in _file_blocks(content, _file_header(content)):
+                pass
+        except Exception as problem:  # whatever a broken file causes is that file's error
+            return str(problem) or type(problem).__name__
+        return None
+
+    @F.pandas_udf("string")
+    def errors(contents: pd.Series) -> pd.Series:
+        return pd.Series([error(c) for c in contents], dtype=object)
+
+    return files.select("path", errors("content").alias("error"))
+
+
+def file_pixels(files: DataFrame) -> DataFrame:
+    """Every pixel of readable files held as rows ``path, year, content``, with its centre ``x, y``.
+
+    Files are decoded a block at a time, so a task holds one file's bytes and one decoded block. With a
+    column ``box`` (an array xmin, ymin, xmax, ymax in the file's CRS), only blocks that meet it are.
+    Leave out what :func:`file_errors` reports: here a broken file fails its task.
+    """
+    from rastergrid.session import ship_package
+
+    ship_package(files.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, year, content, box in zip(*batch.columns, strict=True):
+                data = content.as_py()
+                h = _file_header(data)
+                a, b, c, d, e, f = h["affine"]
+                for col0, row0, codes in _file_blocks(data, h, box.as_py()):
+                    row, col = (x.ravel() for x in np.mgrid[row0:row0 + codes.shape[0], col0:col0 + codes.shape[1]])
+                    n = len(row)
+                    u, v = col + 0.5, row + 0.5
+                    ends = pa.array(np.arange(0, 64 * n + 1, 64, dtype=np.int32))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([path.as_py()] * n, pa.string()), pa.array([year.as_py()] * n, pa.int32()),
+                        pa.array([h["srid"]] * n, pa.int32()), pa.array(col.astype(np.int32)), pa.array(row.astype(np.int32)),
+                        pa.array(a * u + b * v + c), pa.array(d * u + e * v + f),
+                        pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(codes).ravel())),
+                    ], names=["path", "year", "srid", "col", "row", "x", "y", "bands"])
+
+    box = F.col("box") if "box" in files.columns else F.lit(None).cast("array<double>").alias("box")
+    return files.select("path", "year", "content", box).mapInArrow(run, SCAN_SCHEMA)
+
+
+def file_catalog(files: DataFrame) -> DataFrame:
+    """Georeferencing ``path, year, srid, a..f`` of files held as rows; null where a header can't be read."""
+    from rastergrid.session import ship_package
+
+    ship_package(files.sparkSession)
+
+    def place(content: bytes | None) -> tuple:
+        try:
+            h = _file_header(content)
+        except (TiffError, struct.error, pa.ArrowException, LookupError):
+            return (None,) * 7
+        return h["srid"], *h["affine"]
+
+    @F.pandas_udf("srid int, a double, b double, c double, d double, e double, f double")
+    def placed(contents: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(place, contents), columns=["srid", *"abcdef"])
+
+    return files.select("path", "year", placed("content").alias("h")).select("path", "year", "h.*")

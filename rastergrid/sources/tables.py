@@ -14,6 +14,7 @@ TABLES = (
     "ingest_requests",
     "ingest_log",
     "aoi_polygons",
+    "raster_files",
 )
 
 
