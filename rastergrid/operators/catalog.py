@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rastergrid.functions import geometry
 from rastergrid.functions.time import in_years, utc_year
-from rastergrid.session import ship_package
+from rastergrid.session import saved, ship_package
 from rastergrid.sources.catalog import bbox_overlaps, index_srid, latest_items, latest_only, stac_path, stac_srid
 
 # Degree boxes around Great Britain used as defaults by the catalog filters.
@@ -129,52 +130,39 @@ def upsert_rows(items: DataFrame) -> DataFrame:
     return items.select("id", "updated", "datetime", F.col("assets.data.href").alias("path"), "proj_epsg")
 
 
-def _latest_version(spark: SparkSession, table_path: str):
-    """Highest ``version=N`` folder of the table, or None for a new table."""
-    from pyarrow import fs as pafs
+def upsert_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
+    """Merges a batch of catalog items into the current-catalog table at ``table_path``.
 
-    from rastergrid.sources.geoparquet import as_uri
+    New ids are inserted; a stored id is replaced only by a strictly later ``updated``. Only rows that
+    change the table are appended, so a replayed batch appends none, and no stored file is touched. A
+    merge that stops halfway leaves either nothing or some of the batch's rows; running it again adds
+    the others.
+    """
+    newest = _newest(upsert_rows(batch))
+    stored = _stored(spark, table_path).groupBy("id").agg(F.max("updated").alias("stored"))
+    changed = newest.join(stored, "id", "left").where("stored IS NULL OR updated > stored").select(*UPSERT_COLUMNS)
+    changed = saved(changed, "catalog-changes")
+    if not changed.isEmpty():
+        changed.write.mode("append").parquet(table_path)
 
-    filesystem, base = pafs.FileSystem.from_uri(as_uri(table_path))
-    info = filesystem.get_file_info(base)
-    if info.type == pafs.FileType.NotFound:
-        return None
-    found = [
-        int(f.base_name.split("=", 1)[1])
-        for f in filesystem.get_file_info(pafs.FileSelector(base))
-        if f.type == pafs.FileType.Directory and f.base_name.startswith("version=")
-    ]
-    return max(found) if found else None
 
+def _stored(spark: SparkSession, table_path: str) -> DataFrame:
+    schema = "id string, updated timestamp, datetime timestamp, path string, proj_epsg bigint"
+    try:
+        return spark.read.schema(schema).parquet(table_path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-def upsert_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
-    """Merges a batch of catalog items into the current-catalog table at ``table_path``.
 
-    New ids are inserted; a stored id is replaced only by a strictly later ``updated``, so an
-    equal ``updated`` leaves it unchanged and replaying a batch changes nothing. The table is
-    append-only: each merge writes the merged rows as the next ``version=N`` folder, and readers
-    take the highest version, so no file is ever rewritten or removed and a failed merge leaves
-    the previous version current. Returns the new version number.
-    """
-    current = _latest_version(spark, table_path)
-    incoming = upsert_rows(batch).withColumn("_stored", F.lit(0))
-    if current is None:
-        merged, version = incoming, 1
-    else:
-        stored = read_current(spark, table_path).withColumn("_stored", F.lit(1))
-        merged, version = stored.unionByName(incoming), current + 1
-    w = Window.partitionBy("id").orderBy(F.col("updated").desc(), F.col("_stored").desc())
-    merged = merged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_stored")
-    merged.write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/version={version}")
-    return version
+def _newest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.max(F.struct(*UPSERT_COLUMNS[1:])).alias("row")).select("id", "row.*")
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-catalog table (its highest version): one row per id."""
-    version = _latest_version(spark, table_path)
-    if version is None:
-        raise FileNotFoundError(f"no catalog table at {table_path}")
-    return spark.read.parquet(f"{table_path.rstrip('/')}/version={version}").select(*UPSERT_COLUMNS)
+    """The current catalog: the newest row of every id that merges have appended."""
+    return _newest(_stored(spark, table_path))
 
 
 # ------------------------------------------------------------------------------------------

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rastergrid.constants import N_BANDS
-from rastergrid.functions import bands as B
-from rastergrid.session import ship_package
+from rastergrid.session import saved, ship_package
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
@@ -26,6 +25,10 @@ def _matrix(series: pd.Series) -> np.ndarray:
     return np.nan_to_num(m, nan=0.0)
 
 
+def _units(x: np.ndarray) -> np.ndarray:
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-30)
+
+
 # ------------------------------------------------------------------------------------------
 # k-means (Lloyd's algorithm, to an exact fixed point)
 
@@ -69,27 +72,34 @@ def _partial_stats(centroids: dict):
     return run
 
 
+def _sample(vectors: DataFrame, by: F.Column, shares: dict[int, float]) -> DataFrame:
+    """About the given share of each year's rows: those with the smallest ``hash``, which is added."""
+    top = {y: int(min(share, 1.0) * ((1 << 64) - 1)) - (1 << 63) for y, share in shares.items()}
+    bounds = [F.lit(x) for y, most in top.items() for x in (y, min(most, (1 << 63) - 1))]
+    if not bounds:
+        return vectors.withColumn("hash", by)
+    return vectors.withColumn("hash", by).where(F.col("hash") <= F.create_map(*bounds)[F.col("year").cast("int")])
+
+
 def _initial_centroids(vectors: DataFrame, k: int, candidates: int = 64) -> dict:
     """k distinct vectors per year, chosen by a hash of the cell reference (deterministic).
 
-    The ``candidates * k`` cells of each year with the smallest hashes are taken with a
-    group-limited window (each task keeps only its own best rows before the shuffle); the first
-    ``k`` distinct vectors among them are the seeds. Only a year with fewer distinct vectors
-    among its candidates falls back to de-duplicating all of its vectors.
+    The ``candidates * k`` cells of each year with the smallest hashes are candidates, cut out by a
+    bound on the hash; the first ``k`` distinct vectors among them are the seeds. Only a year with
+    fewer distinct vectors among its candidates falls back to de-duplicating all of its vectors.
     """
-    w = Window.partitionBy("year").orderBy(F.xxhash64("bng_ref"), "bng_ref")
     limit = candidates * k
-    picked = vectors.select("year", "bng_ref", "vector").withColumn("_r", F.row_number().over(w)) \
-        .where(F.col("_r") <= limit).select("year", "_r", "vector").collect()
+    sizes = {int(r.year): r["count"] for r in vectors.groupBy("year").count().collect()}
+    picked = _sample(vectors, F.xxhash64("bng_ref"), {y: 2 * limit / n for y, n in sizes.items()}).select("year", "hash", "bng_ref", "vector").collect()
     out: dict = {}
     counts: dict = {}
-    for r in sorted(picked, key=lambda r: (r.year, r._r)):
+    for r in sorted(picked, key=lambda r: (r.year, r.hash, r.bng_ref)):
         counts[int(r.year)] = counts.get(int(r.year), 0) + 1
         v = np.nan_to_num(np.asarray(r.vector, dtype="float64"), nan=0.0)
         seen = out.setdefault(int(r.year), [])
         if len(seen) < k and not any(np.array_equal(v, s) for s in seen):
             seen.append(v)
-    short = [y for y, seen in out.items() if len(seen) < k and counts[y] >= limit]
+    short = [y for y, seen in out.items() if len(seen) < k and counts[y] < sizes[y]]
     if short:
         rest = vectors.where(F.col("year").isin(short)).select("year", "bng_ref", "vector") \
             .withColumn("_h", F.xxhash64("vector")).dropDuplicates(["year", "_h"])
@@ -217,73 +227,53 @@ def pca(vectors: DataFrame, components: int = 3) -> DataFrame:
 # Approximate nearest-neighbour graph
 
 
-# Most anchor vectors broadcast to the tasks for the neighbour graph (all tables and years).
-MAX_ANCHORS = 200_000
-
-
-def ann_graph(vectors: DataFrame, k: int = 10, tables: int = 8, window: int = 128, cell_size: int = 256,
-              refine: int = 0, seed: int = 7) -> DataFrame:
+def ann_graph(vectors: DataFrame, k: int = 10, tables: int = 8, window: int = 128, cell_size: int = 256, seed: int = 7) -> DataFrame:
     """For every full vector, ``k`` highly similar cells of the same year (cosine).
 
-    Candidates come from sorted neighbourhoods over ``tables`` random Voronoi partitions. For each
-    table and year, about ``n / cell_size`` anchor vectors are drawn by a hash of the cell
-    reference; every vector is keyed by its most similar anchor and a random projection, both
-    computed per Arrow batch as matrix products. All tables go through one range shuffle on
-    ``(table, year, anchor, projection, tie-break)``, and in that order each vector is compared
-    with its ``window`` predecessors and successors inside the task; only its best ``k`` per
-    table leave the task. The union is cut to each cell's best ``k``. Work per vector is bounded
-    by ``tables * 2 * window`` whatever the size of a partition cell, and the tie-break spreads a
-    hot anchor over several range partitions, so it never lands in one task. The anchors are a
-    broadcast of bounded size (at most ``MAX_ANCHORS`` vectors in all). Optional ``refine`` rounds run a local join.
+    Candidates come from sorted neighbourhoods over ``tables`` random partitions of each year's
+    vectors into cells of about ``cell_size``. A cell is a pair: the most similar of some anchor
+    vectors, and the most similar of some residual directions for what that anchor leaves over. With
+    ``n`` vectors, about ``2 * sqrt(n / cell_size)`` anchors and as many directions make enough cells,
+    so what the tasks are sent stays small at any size. All tables go through one range shuffle on
+    ``(table, year, anchor, direction, projection, tie-break)``; in that order each vector is compared with
+    its ``window`` predecessors and successors inside the task, and only its best ``k`` per table leave
+    it. Work per vector is bounded whatever the size of a cell, and the tie-break spreads a hot cell over
+    several range partitions.
     """
-    from rastergrid.session import checkpoint_dir
-
     spark = vectors.sparkSession
-    checkpoint_dir(spark)
     ship_package(spark)
-    full = vectors.where(F.col("valid_bands") == N_BANDS).select("bng_ref", F.col("year").cast("int").alias("year"), "vector")
+    full = saved(vectors.where(F.col("valid_bands") == N_BANDS).select("bng_ref", F.col("year").cast("int").alias("year"), "vector"), "full-vectors")
     sizes = {int(r.year): int(r["count"]) for r in full.groupBy("year").count().collect()}
-    # The anchor broadcast is bounded: beyond MAX_ANCHORS the partition cells grow instead, which
-    # keeps the work per vector fixed but lowers recall; a second anchor level would restore it.
-    cap = max(1, MAX_ANCHORS // max(1, tables * len(sizes)))
-    per_year = {y: min(cap, max(1, n // cell_size)) for y, n in sizes.items()}
-    ranked = full.select(
-        "year", "vector",
-        *[F.xxhash64("bng_ref", F.lit(seed * 1000 + t)).alias(f"_h{t}") for t in range(tables)],
-    )
-    anchors: dict = {}
-    limit = F.create_map(*[x for y, m in per_year.items() for x in (F.lit(y), F.lit(m))])
-    for t in range(tables):
-        w = Window.partitionBy("year").orderBy(f"_h{t}")
-        # The literal bound lets Spark cut each task's rows to the group limit before the shuffle.
-        rows = ranked.withColumn("_r", F.row_number().over(w)) \
-            .where((F.col("_r") <= max(per_year.values())) & (F.col("_r") <= limit[F.col("year")])) \
-            .select("year", "vector").collect()
-        for r in rows:
-            anchors.setdefault((t, int(r.year)), []).append(np.asarray(r.vector, dtype="float64"))
-    anchor_mats = {}
-    for key, lst in anchors.items():
-        a = np.array(lst)
-        nrm = np.linalg.norm(a, axis=1)
-        nrm[nrm == 0] = 1.0
-        anchor_mats[key] = a / nrm[:, None]
+    side = {y: int(np.ceil(2 * np.sqrt(n / cell_size))) for y, n in sizes.items()}
+    drawn: dict = {}
+    for r in _sample(full, F.xxhash64("bng_ref", F.lit(seed)), {y: 2 * tables * m / sizes[y] for y, m in side.items()}).orderBy("year", "hash").toLocalIterator():
+        drawn.setdefault(int(r.year), []).append(np.asarray(r.vector, dtype="float32"))
     rng = np.random.default_rng(seed)
+    anchors = {}
+    for year, rows in drawn.items():
+        x = _units(np.array(rows))
+        for t in range(tables):
+            mixed = x[rng.permutation(len(x))]
+            first, rest = mixed[:side[year]], mixed[side[year]:2 * side[year]]
+            anchors[t, year] = first, _units(rest - first[(rest @ first.T).argmax(1)]) if len(rest) else first[:1]
     proj = rng.standard_normal((tables, N_BANDS))
-    bc = spark.sparkContext.broadcast(anchor_mats)
+    bc = spark.sparkContext.broadcast(anchors)
 
     def keys(batches):
-        mats = bc.value
         for pdf in batches:
             out = []
             for year, g in pdf.groupby("year"):
                 x = _matrix(g["vector"])
+                unit = _units(x)
                 for t in range(tables):
-                    a = mats.get((t, int(year)))
-                    if a is None:
+                    if (t, int(year)) not in bc.value:
                         continue
+                    first, directions = bc.value[t, int(year)]
+                    near = (unit @ first.T).argmax(1)
+                    left = ((unit - first[near]) @ directions.T).argmax(1)
                     out.append(pd.DataFrame({
                         "table": np.full(len(x), t, dtype="int32"), "year": g["year"].to_numpy(),
-                        "anchor": (x @ a.T).argmax(1).astype("int64"), "p": x @ proj[t],
+                        "anchor": near * len(directions) + left, "p": x @ proj[t],
                         "bng_ref": g["bng_ref"].to_numpy(), "vector": g["vector"].to_numpy(),
                     }))
             if out:
@@ -297,8 +287,6 @@ def ann_graph(vectors: DataFrame, k: int = 10, tables: int = 8, window: int = 12
         _window_topk(window, k), "a string, b string, year int, similarity double"
     )
     graph = _top_k(cands.dropDuplicates(["a", "b", "year"]), k)
-    for _ in range(refine):
-        graph = _refine(graph.checkpoint(eager=True), full, k)
     return graph.select(
         F.col("a").alias("bng_ref"), F.col("year").cast("smallint").alias("year"), "rank",
         F.col("b").alias("neighbour"), "similarity",
@@ -360,22 +348,3 @@ def _window_topk(window: int, k: int):
 def _top_k(pairs: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("a", "year").orderBy(F.col("similarity").desc(), F.col("b").asc())
     return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-
-
-def _refine(graph: DataFrame, full: DataFrame, k: int) -> DataFrame:
-    """One local-join round: any two out-neighbours of the same cell become candidates.
-
-    Each cell's out-list has ``k`` edges, so a round creates at most ``k * k`` pairs per cell,
-    keyed by that cell: no hub, however many cells point at it, gathers more than ``k`` edges.
-    The edges carry their target's vector, so candidate similarities are computed in place.
-    """
-    vec = full.select(F.col("bng_ref").alias("b"), "year", F.col("vector").alias("_vb"))
-    edges = graph.select("a", "b", "year").join(vec, ["b", "year"])
-    left = edges.select(F.col("a").alias("_src"), "year", F.col("b").alias("a"), F.col("_vb").alias("_va"))
-    right = edges.select(F.col("a").alias("_src"), "year", F.col("b").alias("b"), "_vb")
-    pairs = left.join(right, ["_src", "year"]).where(F.col("a") != F.col("b"))
-    scored = pairs.select("a", "b", "year", B.cosine_similarity("_va", "_vb").alias("similarity")).where(
-        F.col("similarity").isNotNull()
-    )
-    merged = graph.select("a", "b", "year", "similarity").unionByName(scored).dropDuplicates(["a", "b", "year"])
-    return _top_k(merged, k)

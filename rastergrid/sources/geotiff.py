@@ -354,7 +354,7 @@ def file_catalog(files: DataFrame) -> DataFrame:
     def place(content: bytes | None) -> tuple:
         try:
             h = _file_header(content)
-        except (TiffError, struct.error, pa.ArrowException, LookupError):
+        except (TiffError, struct.error, OSError, pa.ArrowException, LookupError):
             return (None,) * 7
         return h["srid"], *h["affine"]
 

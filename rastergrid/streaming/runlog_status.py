@@ -90,15 +90,20 @@ def run_status_stream(spark: SparkSession, source: str, schema, output_path: str
 
 
 def read_status(spark: SparkSession, output_path: str) -> DataFrame:
-    """The latest complete result written by the stream: its highest batch, one attempt of it."""
+    """The latest complete result written by the stream: its highest batch with a finished attempt."""
     from pyarrow import fs as pafs
 
     from rastergrid.sources.geoparquet import as_uri
 
     filesystem, base = pafs.FileSystem.from_uri(as_uri(output_path))
-    batches = [f for f in filesystem.get_file_info(pafs.FileSelector(base))
-               if f.type == pafs.FileType.Directory and f.base_name.startswith("batch_id=")]
-    last = max(batches, key=lambda f: int(f.base_name.split("=", 1)[1]))
-    attempts = sorted(f.base_name for f in filesystem.get_file_info(pafs.FileSelector(last.path))
-                      if f.type == pafs.FileType.Directory and f.base_name.startswith("attempt="))
-    return spark.read.parquet(f"{output_path.rstrip('/')}/{last.base_name}/{attempts[0]}")
+
+    def folders(path: str, prefix: str) -> list[str]:
+        return [f.base_name for f in filesystem.get_file_info(pafs.FileSelector(path))
+                if f.type == pafs.FileType.Directory and f.base_name.startswith(prefix)]
+
+    for batch in sorted(folders(base, "batch_id="), key=lambda name: int(name.split("=")[1]), reverse=True):
+        for attempt in folders(f"{base}/{batch}", "attempt="):
+            # Spark adds this file once all others are in place.
+            if filesystem.get_file_info(f"{base}/{batch}/{attempt}/_SUCCESS").type == pafs.FileType.File:
+                return spark.read.parquet(f"{output_path.rstrip('/')}/{batch}/{attempt}")
+    raise FileNotFoundError(f"no finished result at {output_path}")
