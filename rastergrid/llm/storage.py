@@ -1,24 +1,14 @@
-"""Working tables in the shared checkpoint folder, and connected components over link tables."""
+"""Helpers that the text operators share: working tables, components, and hashes of ids."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rastergrid.session import scratch_path
+from rastergrid.operators.components import components
+from rastergrid.session import saved, ship_package
 
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` as Parquet under ``spark.checkpoint.dir`` and reads it back.
-
-    This cuts the lineage at a place every executor can read, so losing executors costs only the
-    tasks that ran on them, and it gives the planner the table's true size for choosing joins.
-    The folder's own retention removes these tables.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["by_hash", "components", "saved", "use"]
 
 
 def by_hash(doc_id: Column, modulus: int) -> Column:
@@ -26,42 +16,6 @@ def by_hash(doc_id: Column, modulus: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % modulus
 
 
-def components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Connected components of an undirected link table, as ``node, component`` (smallest node).
-
-    Alternates the large-star and small-star steps: each points a node's neighbours to the smallest
-    node seen, which halves the depth of the graph, so the number of passes grows with its
-    logarithm. Every step is a partially aggregated minimum and a join. Only a count and a checksum
-    reach the caller to detect the fixed point. Links with a null end and loops are ignored; nodes
-    without links to others do not appear.
-    """
-    a, b = F.col(left), F.col(right)
-    edges = saved(
-        links.where(a.isNotNull() & b.isNotNull() & (a != b))
-        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
-    state = _state(edges)
-    while state[0]:
-        both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
-        edges = saved(small.union(least).distinct(), "links")
-        before, state = state, _state(edges)
-        if state == before:
-            break
-    roots = edges.select("v").distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-        roots.select("v", "v"))
-
-
-def _state(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-    return tuple(row)
-
-
 def use(spark: SparkSession) -> None:
     """Makes this package importable in the Python workers of the session's executors."""
-    from rastergrid.session import ship_package
-
     ship_package(spark)
