@@ -20,13 +20,16 @@ MAX_EVIDENCE = 3  # of one word against a language, as a natural logarithm
 
 @dataclass
 class LanguageModel:
-    """Per-language log frequencies, one array with an entry per language for each word or n-gram."""
+    """Per-language log frequencies: the row of each known word or n-gram in a table with a column per language."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    word_logs: np.ndarray
+    grams: dict[str, int]
+    gram_logs: np.ndarray
     max_gram: int
-    seen: dict[str, np.ndarray] = field(default_factory=dict)
+    seen: dict[str, int] = field(default_factory=dict)
+    scores: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
 
     def word_score(self, word: str) -> np.ndarray:
         """How far the word's log frequency in each language lies below its best one.
@@ -35,38 +38,51 @@ class LanguageModel:
         starts there. The distance is bounded, so that a passage in a second language, with letters
         that the first one lacks, doesn't outweigh a longer text.
         """
-        score = self.seen.get(word)
-        if score is None:
-            score = self.words.get(word)
-            if score is None:
-                padded, score = f" {word} ", np.zeros(len(self.languages))
-                for i in range(len(padded) - 1):
-                    for n in range(min(self.max_gram, len(padded) - i), 0, -1):
-                        gram = self.grams.get(padded[i:i + n])
-                        if gram is not None:
-                            score = score + gram / (len(padded) - 1)
-                            break
-            if len(self.seen) >= 200_000:
-                self.seen.clear()
-            score = self.seen[word] = np.maximum(score - score.max(), -MAX_EVIDENCE)
-        return score
+        known = self.words.get(word)
+        if known is not None:
+            score = self.word_logs[known]
+        else:
+            padded, found = f" {word} ", []
+            for i in range(len(padded) - 1):
+                for end in range(min(i + self.max_gram, len(padded)), i, -1):
+                    gram = self.grams.get(padded[i:end])
+                    if gram is not None:
+                        found.append(gram)
+                        break
+            score = self.gram_logs[found].sum(0) / (len(padded) - 1)
+        return np.maximum(score - score.max(), -MAX_EVIDENCE)
+
+    def _row(self, word: str) -> int:
+        """The row of ``scores`` that holds the word's score, filled when the word is new."""
+        row = self.seen.get(word)
+        if row is None:
+            row = self.seen[word] = len(self.seen)
+            if row >= len(self.scores):
+                larger = np.zeros((max(2 * row, 1024), len(self.languages)))
+                larger[:row] = self.scores[:row] if row else 0
+                self.scores = larger
+            self.scores[row] = self.word_score(word)
+        return row
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability; ``und`` and 0 if there is none."""
         counts = Counter(WORDS.findall((text or "").lower()))
         if not self.languages or not any(c.isalpha() for word in counts for c in word):
             return UNKNOWN, 0.0
-        scores = np.fromiter(counts.values(), float) @ np.array([self.word_score(w) for w in counts])
+        if len(self.seen) >= 200_000:  # only between texts, whose words' rows must stay
+            self.seen.clear()
+        rows = np.fromiter(map(self._row, counts), np.int64, len(counts))
+        scores = np.fromiter(counts.values(), float, len(counts)) @ self.scores[rows]
         share = np.exp(scores - scores.max())
         best = int(share.argmax())
         return self.languages[best], float(1 / share.sum())
 
 
-def _log_shares(counts: dict[str, Counter], languages: list[str]) -> dict[str, np.ndarray]:
-    """Smoothed log frequency of each key in each language."""
-    keys = set().union(*counts.values()) if counts else set()
-    totals = np.array([sum(counts[x].values()) + 0.5 * len(keys) for x in languages])
-    return {k: np.log((np.array([counts[x][k] for x in languages]) + 0.5) / totals) for k in keys}
+def _log_shares(counts: dict[str, Counter], languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
+    """The row of each key, and the smoothed log frequencies in each language."""
+    keys = sorted(set().union(*counts.values()))
+    table = np.array([[counts[x][k] for x in languages] for k in keys], float).reshape(len(keys), len(languages)) + 0.5
+    return {k: i for i, k in enumerate(keys)}, np.log(table / table.sum(0))
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_docs: int = 20_000,
@@ -97,7 +113,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
             for i in range(len(padded) - size + 1):
                 grams_by[lang][padded[i:i + size]] += n
     languages = sorted(words_by)
-    return LanguageModel(languages, _log_shares(words_by, languages), _log_shares(grams_by, languages), max_gram)
+    return LanguageModel(languages, *_log_shares(words_by, languages), *_log_shares(grams_by, languages), max_gram)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
