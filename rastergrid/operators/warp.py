@@ -8,24 +8,30 @@ tile's CRS. A cell is emitted by the pixel its centre lands in, so every cell ap
 tile and the work is a per-row projection, with no shuffle beyond the de-duplication of pixels.
 
 The kernel warps (bilinear 2 x 2, cubic 4 x 4, on the raw int8 codes as the source rasters
-store them) start from those cells, emit their taps, equi-join the taps to the pixels on
-``(path, col, row)`` and combine the at most 16 taps of each cell with higher-order functions.
+store them) bring those cells together with blocks of 64 x 64 pixels and their borders, and
+interpolate each block as an array.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, ByteType, StructType
 
-from rastergrid.constants import GRID_MAX_E, GRID_MAX_N, NODATA
+from rastergrid.constants import GRID_MAX_E, GRID_MAX_N, N_BANDS, NODATA
 from rastergrid.functions import bands as B
 from rastergrid.functions import crs
 from rastergrid.operators.pixels import affine_x, affine_y, with_tiles
+from rastergrid.session import ship_package
 
 # Cell-centre search radius around a pixel centre mapped to BNG, in metres per axis.
 SEARCH_RADIUS = 7.2
 # Keys' cubic convolution parameter.
 CUBIC_A = -0.5
+# Pixels along each side of the blocks that the kernel warps interpolate.
+BLOCK = 64
 
 
 def _is_utm(srid) -> F.Column:
@@ -83,67 +89,75 @@ def warp_nearest(pixels: DataFrame, tiles: DataFrame) -> DataFrame:
     return nearest_cells(pixels, tiles).select("path", "year", "easting", "northing", "col", "row", "bands")
 
 
-def _keys(s):
-    a = CUBIC_A
-    s = F.abs(s)
-    near = (a + 2) * s * s * s - (a + 3) * s * s + 1
-    far = a * s * s * s - 5 * a * s * s + 8 * a * s - 4 * a
-    return F.when(s <= 1, near).when(s < 2, far).otherwise(F.lit(0.0))
+def _keys(s: np.ndarray) -> np.ndarray:
+    """Weights of Keys' cubic convolution at distances below 2."""
+    a, s = CUBIC_A, np.abs(s)
+    near = (a + 2) * s**3 - (a + 3) * s**2 + 1
+    return np.where(s <= 1, near, a * s**3 - 5 * a * s**2 + 8 * a * s - 4 * a)
 
 
-def _taps(cells: DataFrame, cubic: bool) -> DataFrame:
-    offsets = range(-1, 3) if cubic else range(0, 2)
-    pairs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in offsets for dy in offsets])
-    t = cells.select(
-        "path", "year", "easting", "northing", "u", "v",
-        B.is_all_nodata("bands").alias("_nd"),
-        F.floor(F.col("u") - 0.5).cast("int").alias("_i0"), F.floor(F.col("v") - 0.5).cast("int").alias("_j0"),
-        F.explode(pairs).alias("_o"),
-    )
-    tu = F.col("u") - 0.5 - (F.col("_i0") + F.col("_o.dx"))
-    tv = F.col("v") - 0.5 - (F.col("_j0") + F.col("_o.dy"))
-    inner = F.col("_o.dx").isin(0, 1) & F.col("_o.dy").isin(0, 1)
-    wb = F.when(inner, (1 - F.abs(tu)) * (1 - F.abs(tv))).otherwise(F.lit(0.0))
-    return t.select(
-        "path", "year", "easting", "northing", "_nd",
-        F.coalesce(F.col("_i0") + F.col("_o.dx"), F.lit(-1)).alias("tcol"),
-        F.coalesce(F.col("_j0") + F.col("_o.dy"), F.lit(-1)).alias("trow"),
-        wb.alias("wb"), (_keys(tu) * _keys(tv)).alias("wc"), inner.alias("inner"),
-    )
+def _codes(values: np.ndarray) -> np.ndarray:
+    """Band codes of interpolated values: rounded half up, and never the nodata code."""
+    return np.clip(np.floor(values + 0.5), -127, 127)
 
 
-_ROUND = "CAST(LEAST(127, GREATEST(-127, FLOOR({x} + 0.5))) AS TINYINT)"
+def interpolate(codes: np.ndarray, x: np.ndarray, y: np.ndarray, cubic: bool) -> np.ndarray:
+    """Codes at fractional positions of a block ``[row, col, band]``, whose pixels lie at whole numbers.
 
-_BILINEAR = (
-    "aggregate(taps, named_struct('n', 0D, 'd', 0D), "
-    "(acc, t) -> IF(t.inner AND get(t.bands, i) != -128, "
-    "named_struct('n', acc.n + t.wb * get(t.bands, i), 'd', acc.d + t.wb), acc), "
-    "acc -> IF(acc.d > 0, " + _ROUND.format(x="acc.n / acc.d") + ", CAST(-128 AS TINYINT)))"
-)
-
-_CUBIC = (
-    "aggregate(taps, named_struct('n', 0D, 'k', 0), "
-    "(acc, t) -> IF(get(t.bands, i) != -128, named_struct('n', acc.n + t.wc * get(t.bands, i), 'k', acc.k + 1), acc), "
-    "acc -> IF(acc.k = 16, " + _ROUND.format(x="acc.n") + ", " + _BILINEAR + "))"
-)
+    Bilinear weights are shared out among the taps that have data. The cubic kernel holds where all of
+    its 16 taps have data, the bilinear one elsewhere.
+    """
+    col, row = np.floor(x).astype(int), np.floor(y).astype(int)
+    fx, fy = x - col, y - row
+
+    def summed(offsets, weight) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        total, weights, taps = (np.zeros((len(x), codes.shape[2])) for _ in range(3))
+        for dy in offsets:
+            for dx in offsets:
+                w, tap = (weight(fx - dx) * weight(fy - dy))[:, None], codes[row + dy, col + dx]
+                valid = tap != NODATA
+                total += np.where(valid, w * tap, 0)
+                weights += w * valid
+                taps += valid
+        return total, weights, taps
+
+    total, weights, _ = summed(range(2), lambda d: 1 - np.abs(d))
+    out = np.where(weights > 0, _codes(total / np.where(weights > 0, weights, 1)), NODATA)
+    if cubic:
+        total, _, taps = summed(range(-1, 3), _keys)
+        out = np.where(taps == 16, _codes(total), out)
+    return out.astype(np.int8)
 
 
 def _kernel_warp(pixels: DataFrame, tiles: DataFrame, cubic: bool) -> DataFrame:
-    cells = nearest_cells(pixels, tiles)
-    taps = _taps(cells, cubic)
-    src = _one_per_position(pixels).select("path", F.col("col").alias("tcol"), F.col("row").alias("trow"), "bands")
-    joined = taps.join(src, ["path", "tcol", "trow"])
-    grouped = joined.groupBy("path", "year", "easting", "northing").agg(
-        F.first("_nd").alias("_nd"),
-        F.collect_list(F.struct("inner", "wb", "wc", "bands")).alias("taps"),
-    )
-    per_band = _CUBIC if cubic else _BILINEAR
-    values = F.expr(f"transform(sequence(0, 63), i -> {per_band})")
-    nodata = F.array_repeat(F.lit(NODATA).cast("tinyint"), 64)
-    return grouped.select(
-        "path", "year", "easting", "northing",
-        F.when(F.col("_nd"), nodata).otherwise(values).alias("bands"),
-    )
+    ship_package(pixels.sparkSession)
+    before, after = (1, 2) if cubic else (0, 1)
+
+    def block(position):
+        return F.floor(position / BLOCK).cast("int")
+
+    cells = nearest_cells(pixels, tiles).select(
+        "path", "year", "easting", "northing", "u", "v", B.is_all_nodata("bands").alias("nodata"),
+        block(F.floor(F.col("u") - 0.5)).alias("bx"), block(F.floor(F.col("v") - 0.5)).alias("by"))
+    padded = F.transform(F.sequence(F.lit(0), F.lit(N_BANDS - 1)), lambda i: F.coalesce(F.get("bands", i), F.lit(NODATA).cast("tinyint")))
+    # A pixel goes to every block whose cells can reach it: its own, and next to an edge the one beyond.
+    source = _one_per_position(pixels).select(
+        F.col("path").alias("tile"), "col", "row", padded.alias("bands"),
+        F.explode(F.sequence(block(F.col("col") - after), block(F.col("col") + before))).alias("bx")).select(
+        "*", F.explode(F.sequence(block(F.col("row") - after), block(F.col("row") + before))).alias("by"))
+
+    def warp(key: tuple, cells: pd.DataFrame, source: pd.DataFrame) -> pd.DataFrame:
+        left, top = key[1] * BLOCK - before, key[2] * BLOCK - before
+        side = BLOCK + before + after
+        codes = np.full((side, side, N_BANDS), NODATA, np.int8)
+        if len(cells):
+            codes[source["row"] - top, source["col"] - left] = np.stack(source["bands"])
+        out = interpolate(codes, cells["u"].to_numpy() - 0.5 - left, cells["v"].to_numpy() - 0.5 - top, cubic)
+        out[cells["nodata"].to_numpy(bool)] = NODATA
+        return cells[["path", "year", "easting", "northing"]].assign(bands=pd.Series(list(out), cells.index, dtype=object))
+
+    shape = StructType([cells.schema[c] for c in ("path", "year", "easting", "northing")]).add("bands", ArrayType(ByteType()))
+    return cells.groupBy("path", "bx", "by").cogroup(source.groupBy("tile", "bx", "by")).applyInPandas(warp, shape)
 
 
 def warp_bilinear(pixels: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -173,4 +187,3 @@ def mosaic_first_valid(warped: DataFrame) -> DataFrame:
     return valid.groupBy("easting", "northing", "year").agg(first.alias("_f")).select(
         "easting", "northing", "year", F.col("_f.path").alias("path"), F.col("_f.bands").alias("bands")
     )
-

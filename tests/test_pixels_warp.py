@@ -73,6 +73,47 @@ def test_warp_kernels_shapes(spark, root):
             assert all(-128 <= v <= 127 for v in r.bands)
 
 
+def keys_weight(d):
+    """Cubic convolution with a = -0.5."""
+    d = abs(d)
+    return 1.5 * d**3 - 2.5 * d**2 + 1 if d <= 1 else -0.5 * d**3 + 2.5 * d**2 - 4 * d + 2
+
+
+@pytest.mark.parametrize("cubic", [False, True])
+def test_warp_kernel_values(spark, root, cubic):
+    """Values of some hundred cells, edges and partial nodata included, one tap at a time."""
+    t, places = tiles(spark, root), {}
+    for r in distinct_pixels(root).itertuples():
+        key = (r.path, r.col, r.row)
+        places[key] = min(places.get(key, r.key), r.key)
+    rows = sorted((Q.warp_cubic if cubic else Q.warp_bilinear)(spark, root).collect())
+    edges = 0
+    for r in rows[::max(1, len(rows) // 400)]:
+        tile = t[r.path]
+        x, y = (float(v[0]) for v in crs.transform_points(np.array([r.easting + 5.0]), np.array([r.northing + 5.0]), 27700, tile.srid))
+        det = tile.a * tile.e - tile.b * tile.d
+        u = (tile.e * (x - tile.c) - tile.b * (y - tile.f)) / det - 0.5
+        v = (tile.a * (y - tile.f) - tile.d * (x - tile.c)) / det - 0.5
+        own = places[r.path, int(np.floor(u + 0.5)), int(np.floor(v + 0.5))]
+        i, j = int(np.floor(u)), int(np.floor(v))
+        near = {(dx, dy): places.get((r.path, i + dx, j + dy), ()) for dx in range(-1, 3) for dy in range(-1, 3)}
+        edges += not all(near.values())
+        for band in range(64):
+            taps = {k: b[band] for k, b in near.items() if len(b) > band and b[band] != -128}
+            inner = {k: (1 - abs(u - i - k[0])) * (1 - abs(v - j - k[1])) for k in taps if k[0] in (0, 1) and k[1] in (0, 1)}
+            if all(c == -128 for c in own):
+                want = -128
+            elif cubic and len(taps) == 16:
+                want = sum(c * keys_weight(u - i - dx) * keys_weight(v - j - dy) for (dx, dy), c in taps.items())
+            elif sum(inner.values()) > 0:
+                want = sum(w * taps[k] for k, w in inner.items()) / sum(inner.values())
+            else:
+                want = -128
+            want = want if want == -128 else min(127, max(-127, want))
+            assert abs(r.bands[band] - want) <= 0.5 + 1e-4, (r.path, r.easting, r.northing, band)
+    assert edges > 0 or not rows
+
+
 def test_native_mosaic(spark, root):
     t = tiles(spark, root)
     px = distinct_pixels(root)
