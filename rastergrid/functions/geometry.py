@@ -283,6 +283,16 @@ def parts_envelope(parts) -> Column:
     )
 
 
+def part_edges(parts) -> Column:
+    """For each part its edges, holes included, each as a ring ``[ax, ay, bx, by]`` of its own.
+
+    The tests against boxes give the same answers on this form as on whole rings.
+    """
+    parts = F.col(parts) if isinstance(parts, str) else parts
+    return F.transform(parts, lambda rings: F.flatten(F.transform(
+        rings, lambda r: F.transform(_edge_indexes(r), lambda i: F.slice(r, i * 2 + 1, 4)))))
+
+
 def geometry_contains_box(parts, minx, miny, maxx, maxy) -> Column:
     """True where one part of the geometry contains the closed box, boundary not touched."""
     parts = F.col(parts) if isinstance(parts, str) else parts

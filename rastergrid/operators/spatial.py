@@ -3,8 +3,8 @@
 Areas arrive as WKT with an EPSG code. :func:`import_areas` reads them (an Arrow UDF over a small
 table), rejects rows without a CRS and keeps the CRS with each geometry. Cells are matched to
 areas by an equi-join on 1 km buckets: each area lists the buckets its envelope (grown by one
-cell) covers, and each cell falls in exactly one bucket. Buckets lying wholly inside an area accept their cells without the exact test; the others
-run the exact polygon-square test in the JVM.
+cell) meets, and each cell falls in exactly one bucket. Buckets lying wholly inside an area accept
+their cells without the exact test; the others run it in the JVM over the edges near the bucket.
 """
 
 from __future__ import annotations
@@ -56,17 +56,30 @@ def bng_areas(aoi: DataFrame) -> DataFrame:
 
 
 def _area_buckets(areas: DataFrame) -> DataFrame:
+    """The buckets each area meets: ``aoi_id, bx, by, interior, edges``.
+
+    Buckets inside an area carry no geometry. The others carry, for each part, the edges that decide on
+    their cells: those that pass the bucket's rows and don't lie wholly to its left, since the exact
+    test counts the edges to the right of a point.
+    """
     env = geometry.parts_envelope("parts")
-    a = areas.withColumn("_env", env)
-    bx = F.sequence(F.floor((F.col("_env.minx") - CELL_SIZE) / BUCKET_M).cast("int"), F.floor(F.col("_env.maxx") / BUCKET_M).cast("int"))
-    by = F.sequence(F.floor((F.col("_env.miny") - CELL_SIZE) / BUCKET_M).cast("int"), F.floor(F.col("_env.maxy") / BUCKET_M).cast("int"))
-    b = a.select("aoi_id", "parts", F.explode(bx).alias("bx"), by.alias("_bys")).select(
-        "aoi_id", "parts", "bx", F.explode("_bys").alias("by")
-    )
-    x0, y0 = F.col("bx") * BUCKET_M, F.col("by") * BUCKET_M
-    inside = geometry.geometry_contains_box("parts", x0.cast("double"), y0.cast("double"),
-                                            (x0 + BUCKET_M).cast("double"), (y0 + BUCKET_M).cast("double"))
-    return b.withColumn("interior", inside)
+    a = areas.select("aoi_id", geometry.part_edges("parts").alias("edges"), env.alias("_env"))
+
+    def steps(low: str, high: str):
+        return F.explode(F.sequence(F.floor((F.col(f"_env.{low}") - CELL_SIZE) / BUCKET_M).cast("int"),
+                                    F.floor(F.col(f"_env.{high}") / BUCKET_M).cast("int")))
+
+    def keep(test):
+        return F.transform("edges", lambda part: F.filter(part, test))
+
+    x0, y0 = (F.col("bx") * BUCKET_M).cast("double"), (F.col("by") * BUCKET_M).cast("double")
+    rows = a.select("aoi_id", "_env", "edges", steps("miny", "maxy").alias("by")).withColumn(
+        "edges", keep(lambda e: (F.greatest(e[1], e[3]) >= y0) & (F.least(e[1], e[3]) <= y0 + BUCKET_M)))
+    b = rows.select("aoi_id", "by", "edges", steps("minx", "maxx").alias("bx")).withColumn(
+        "edges", keep(lambda e: F.greatest(e[0], e[2]) >= x0))
+    box = (x0, y0, x0 + BUCKET_M, y0 + BUCKET_M)
+    b = b.where(geometry.geometry_meets_box("edges", *box)).withColumn("interior", geometry.geometry_contains_box("edges", *box))
+    return b.select("aoi_id", "bx", "by", "interior", F.when(~F.col("interior"), F.col("edges")).alias("edges"))
 
 
 def match_cells(cells: DataFrame, areas: DataFrame, keep=("bng_ref", "year")) -> DataFrame:
@@ -82,7 +95,7 @@ def match_cells(cells: DataFrame, areas: DataFrame, keep=("bng_ref", "year")) ->
     ).withColumns({"bx": F.floor(F.col("_e") / BUCKET_M).cast("int"), "by": F.floor(F.col("_n") / BUCKET_M).cast("int")})
     j = c.join(buckets, ["bx", "by"])
     e, n = F.col("_e").cast("double"), F.col("_n").cast("double")
-    meets = F.col("interior") | geometry.geometry_meets_box("parts", e, n, e + CELL_SIZE, n + CELL_SIZE)
+    meets = F.col("interior") | geometry.geometry_meets_box("edges", e, n, e + CELL_SIZE, n + CELL_SIZE)
     return j.where(meets).select("aoi_id", *keep)
 
 

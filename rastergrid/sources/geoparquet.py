@@ -14,6 +14,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from rastergrid.functions import crs, geometry
 
 GEO_VERSION = "1.0.0"
+ONE_RING = bytes.fromhex("010300000001000000")  # how a little-endian polygon of one ring starts
+RING_AT = 13  # bytes before the first vertex of such a polygon
 
 
 def as_uri(path: str) -> str:
@@ -43,27 +46,39 @@ def geo_metadata(column: str, srid: int, types=("Polygon",)) -> dict:
 
 
 def reproject_wkb(blobs, from_srid: int, to_srid: int):
-    """Transforms every vertex of WKB polygons or multipolygons (NumPy, per Arrow batch)."""
-    out = []
-    for b in blobs:
-        if b is None:
-            out.append(None)
-            continue
-        parts = geometry.parse_wkb(b)
-        new_parts = []
-        for part in parts:
-            rings = []
-            for ring in part:
-                r = np.asarray(ring, dtype="float64")
-                xs, ys = crs.transform_points(r[0::2], r[1::2], from_srid, to_srid)
-                flat = np.empty(len(r))
-                flat[0::2], flat[1::2] = xs, ys
-                rings.append(flat.tolist())
-            new_parts.append(rings)
-        out.append(geometry.to_wkb(3 if len(new_parts) == 1 else 6, new_parts))
+    """Transforms every vertex of WKB polygons or multipolygons (NumPy, per Arrow batch).
+
+    Polygons of one ring and equal length, such as grid cells, are transformed together.
+    """
+    out: list[bytes | None] = [None] * len(blobs)
+    alike: dict[tuple[int, bytes], list[int]] = {}
+    for i, b in enumerate(blobs):
+        if b is not None:
+            alike.setdefault((len(b), b[:RING_AT]), []).append(i)
+    for (length, head), rows in alike.items():
+        if head[:9] == ONE_RING and length == RING_AT + 16 * int.from_bytes(head[9:], "little"):
+            raw = np.frombuffer(b"".join(blobs[i] for i in rows), np.uint8).reshape(-1, length).copy()
+            xy = raw[:, RING_AT:].copy().view("<f8")
+            xs, ys = crs.transform_points(xy[:, 0::2].ravel(), xy[:, 1::2].ravel(), from_srid, to_srid)
+            xy[:, 0::2], xy[:, 1::2] = xs.reshape(len(rows), -1), ys.reshape(len(rows), -1)
+            raw[:, RING_AT:] = xy.view(np.uint8)
+            for i, row in zip(rows, raw, strict=True):
+                out[i] = row.tobytes()
+        else:
+            for i in rows:
+                out[i] = _reprojected(blobs[i], from_srid, to_srid)
     return out
 
 
+def _reprojected(blob: bytes, from_srid: int, to_srid: int) -> bytes:
+    def ring(flat: list[float]) -> list[float]:
+        points = np.array(flat).reshape(-1, 2)
+        return np.column_stack(crs.transform_points(points[:, 0], points[:, 1], from_srid, to_srid)).ravel().tolist()
+
+    parts = [[ring(r) for r in part] for part in geometry.parse_wkb(blob)]
+    return geometry.to_wkb(3 if len(parts) == 1 else 6, parts)
+
+
 def geo_export(df: DataFrame, path: str, srid: int, geometry_col: str = "geometry", source_srid: int = 27700) -> DataFrame:
     """Writes ``df`` as GeoParquet files under ``path`` with geometry transformed to ``srid``.
 
@@ -71,8 +86,6 @@ def geo_export(df: DataFrame, path: str, srid: int, geometry_col: str = "geometr
     Returns the manifest ``file, rows`` (one row per written file); writing happens when the
     manifest is computed.
     """
-    from pyarrow import fs as pafs
-
     from rastergrid.session import ship_package
 
     filesystem, base = pafs.FileSystem.from_uri(as_uri(path))
@@ -87,8 +100,6 @@ def geo_export(df: DataFrame, path: str, srid: int, geometry_col: str = "geometr
     def write(batches):
         from pyspark import TaskContext
 
-        from pyarrow import fs as pafs
-
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx else 0
         filesystem, base = pafs.FileSystem.from_uri(as_uri(path))
@@ -120,10 +131,26 @@ def geo_export(df: DataFrame, path: str, srid: int, geometry_col: str = "geometr
 
 def read_geo_metadata(path: str) -> dict:
     """The ``geo`` footer entry of one GeoParquet file."""
-    md = pq.read_schema(path).metadata or {}
+    filesystem, inner = pafs.FileSystem.from_uri(as_uri(path))
+    md = pq.read_schema(inner, filesystem=filesystem).metadata or {}
     return json.loads(md[b"geo"]) if b"geo" in md else {}
 
 
+def _recorded_srid(path: str, geometry_col: str) -> int | None:
+    """The EPSG code in the first footer under ``path`` that has one for the column."""
+    filesystem, base = pafs.FileSystem.from_uri(as_uri(path))
+    files = [base]
+    if filesystem.get_file_info(base).type == pafs.FileType.Directory:
+        files = sorted(f.path for f in filesystem.get_file_info(pafs.FileSelector(base)) if f.path.endswith(".parquet"))
+    for f in files:
+        md = pq.read_schema(f, filesystem=filesystem).metadata or {}
+        columns = json.loads(md.get(b"geo", b"{}")).get("columns", {})
+        code = columns.get(geometry_col, {}).get("crs", {}).get("id", {}).get("code")
+        if code is not None:
+            return int(code)
+    return None
+
+
 def geo_import(spark: SparkSession, path: str, geometry_col: str = "geometry", srid: int | None = None) -> DataFrame:
     """Reads a WKB table, tagging the geometry column with its CRS in the field metadata.
 
@@ -132,18 +159,7 @@ def geo_import(spark: SparkSession, path: str, geometry_col: str = "geometry", s
     """
     df = spark.read.parquet(path)
     if srid is None:
-        import glob
-        import os
-
-        local = as_uri(path)[7:] if as_uri(path).startswith("file://") else path
-        cands = sorted(glob.glob(os.path.join(local, "*.parquet"))) if os.path.isdir(local) else [local]
-        for f in cands:
-            md = read_geo_metadata(f)
-            col = md.get("columns", {}).get(geometry_col, {})
-            code = col.get("crs", {}).get("id", {}).get("code")
-            if code is not None:
-                srid = int(code)
-                break
+        srid = _recorded_srid(path, geometry_col)
     if srid is None:
         raise ValueError(f"no CRS given or recorded for column {geometry_col!r}")
     return df.withMetadata(geometry_col, {"srid": int(srid), "encoding": "WKB"})
@@ -153,7 +169,3 @@ def export_and_read(spark: SparkSession, df: DataFrame, path: str, srid: int, ge
     """Exports, then reads the written files back as a CRS-tagged table."""
     geo_export(df, path, srid, geometry_col).collect()
     return geo_import(spark, path, "geometry")
-
-
-def fresh_dir(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

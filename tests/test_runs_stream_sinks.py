@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from rastergrid.functions import crs, geometry
 from rastergrid.operators import catalog, requests
+from rastergrid.operators import cells as lookup
+from rastergrid.plans import pipeline
 from rastergrid.plans import queries as Q
-from rastergrid.sources import geoparquet
+from rastergrid.sources import geoparquet, sinks
 from rastergrid.streaming import runlog_status
 
 from .compare import duck
@@ -177,3 +179,30 @@ def test_geo_export_round_trip(spark, root):
         plain = tempfile.mkdtemp(prefix="rg-plain-") + "/p"
         cells.write.parquet(plain)
         geoparquet.geo_import(spark, plain)
+
+
+def test_table_sinks(spark, root):
+    cells = spark.read.parquet(f"{root}/cell_embeddings.parquet").where("bng_ref IS NOT NULL AND year IS NOT NULL")
+    rows = cells.count()
+    name = "cells_" + os.path.basename(root).replace(".", "_")
+    folder = tempfile.mkdtemp(prefix="rg-sinks-")
+    for _ in range(2):
+        pipeline.write_cells(cells, table_name=name)
+        pipeline.write_cells(cells, output_path=f"{folder}/appended")
+    assert spark.table(name).count() == spark.read.parquet(f"{folder}/appended").count() == 2 * rows
+    with pytest.raises(ValueError):
+        pipeline.write_cells(cells)
+
+    sinks.cluster_rewrite(cells, f"{folder}/clustered", files=4)
+    ranges = []
+    for f in glob.glob(f"{folder}/clustered/*.parquet"):
+        part = pd.read_parquet(f, columns=["year", "bng_ref"])
+        keys = list(part.itertuples(index=False, name=None))
+        assert keys == sorted(keys)
+        ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    assert all(before[1] < after[0] for before, after in zip(ranges, ranges[1:]))
+
+    ref, year = ranges[0][0][1], ranges[0][0][0]
+    found = lookup.cell_lookup(spark.read.parquet(f"{folder}/clustered"), [year], [ref])
+    assert found.count() == cells.where((F.col("year") == year) & (F.col("bng_ref") == ref)).count() > 0
