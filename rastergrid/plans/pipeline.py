@@ -22,20 +22,24 @@ OUTPUT_COLUMNS = ["bng_ref", "year", *BAND_COLUMNS, "easting", "northing", "geom
 
 
 def check_request(bounds, years, chunk_size: int, resampling: str) -> list[int]:
-    """Validates a request and returns its distinct years, ascending; raises ``ValueError``."""
-    ys = sorted({int(y) for y in (years or [])})
-    if not ys:
-        raise ValueError("at least one year is required")
-    if len(bounds) != 4:
-        raise ValueError("bounds must be minx, miny, maxx, maxy")
-    minx, miny, maxx, maxy = bounds
-    if not (minx < maxx and miny < maxy):
-        raise ValueError("bounds must have min below max")
+    """Validates a request and returns its distinct years, ascending; raises ``ValueError``.
+
+    The rules are those of the request table (:func:`rastergrid.operators.requests.validate_requests`).
+    The table also takes sizes without a grid reference, which have no squares, and reads unknown
+    resampling methods as nearest; both are refused here.
+    """
+    typed = ",".join(f"{v:.0f}" if v == int(v) else str(v) for v in bounds), ",".join(map(str, years or []))
+    row = SparkSession.active().createDataFrame(
+        [(0, *typed, chunk_size, resampling, None, None)],
+        "request_id long, bounds string, years string, chunk_size int, resampling string, table_name string, output_path string")
+    checked = requests.validate_requests(row).first()
+    if not checked["valid"]:
+        raise ValueError(f"invalid request: {checked['reason']}")
     if chunk_size not in CHUNK_SIZES:
         raise ValueError(f"chunk_size must be one of {CHUNK_SIZES}")
     if resampling not in RESAMPLING_METHODS:
         raise ValueError(f"unknown resampling {resampling!r}")
-    return ys
+    return checked["years"]
 
 
 def request_frame(spark: SparkSession, bounds, years, chunk_size: int) -> DataFrame:

@@ -31,13 +31,16 @@ def test_request_pipeline_matches_mosaic(spark, root):
         assert tuple(r) == tuple(want[k])
 
 
-def test_request_checks():
+def test_request_checks(spark):
     with pytest.raises(ValueError):
         pipeline.check_request((0, 0, 10, 10), [], 10000, "nearest")
     with pytest.raises(ValueError):
         pipeline.check_request((10, 0, 0, 10), [2024], 10000, "nearest")
     with pytest.raises(ValueError):
         pipeline.check_request((0, 0, 10, 10), [2024], 2500, "nearest")
+    for bounds in ((-10, 0, 10, 10), (0, 0, 700_010, 10), (0, 0, 10), (0, 0, 10.5, 10)):
+        with pytest.raises(ValueError):
+            pipeline.check_request(bounds, [2024], 10000, "nearest")
     with pytest.raises(ValueError):
         pipeline.check_request((0, 0, 10, 10), [2024], 10000, "lanczos")
     assert pipeline.check_request((0, 0, 10, 10), [2024, 2023, 2024], 10000, "cubic") == [2023, 2024]

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from rastergrid.functions import crs, geometry
+from rastergrid.operators import spatial
 from rastergrid.plans import queries as Q
 
 from .brute_geometry import meets_box
@@ -181,3 +182,56 @@ def test_catalog_reconcile(spark, root):
         ie = max([c for c in i.get(k, []) if c is not None], default=None)
         assert (r.stac_epsg, r.index_epsg) == (se, ie)
         assert r.crs_match == (se is not None and se == ie)
+
+
+def test_zonal_stats_and_year_similarity(spark, root):
+    vectors = {(r.bng_ref, r.year): r.vector for r in Q.cell_vectors(spark, root).collect()}
+    matched = {}
+    for r in Q.cell_aoi_join(spark, root).collect():
+        matched.setdefault((r.aoi_id, r.year), set()).add(r.bng_ref)
+    means = {}
+    got = {(r.aoi_id, r.year): r for r in Q.cell_aoi_zonal_stats(spark, root).collect()}
+    assert set(got) == set(matched)
+    for key, refs in matched.items():
+        v = np.array([vectors[ref, key[1]] for ref in refs], float)
+        valid = ~np.isnan(v)
+        assert got[key].cells == len(refs)
+        assert got[key].valid_fraction == pytest.approx(valid.mean())
+        means[key] = np.where(valid.any(0), np.where(valid, v, 0).sum(0) / np.maximum(valid.sum(0), 1), np.nan)
+        assert np.allclose(np.array(got[key].mean, float), means[key], equal_nan=True)
+    similar = {(r.aoi_id, r.year_from): (r.year_to, r.similarity) for r in Q.aoi_year_similarity(spark, root).collect()}
+    for area in {a for a, _ in means}:
+        years = sorted(y for a, y in means if a == area)
+        for y, after in zip(years, years[1:]):
+            a, b = means[area, y], means[area, after]
+            both = ~np.isnan(a) & ~np.isnan(b)
+            cosine = a[both] @ b[both] / np.sqrt((a[both] @ a[both]) * (b[both] @ b[both]))
+            assert similar.pop((area, y)) == (after, pytest.approx(cosine))
+    assert not similar
+
+
+def test_area_buckets_carry_only_near_edges(spark):
+    ring = [(0.0, 0.0), (9500.0, 0.0), (9500.0, 9500.0), (0.0, 9500.0), (0.0, 0.0)]
+    hole = [(4200.0, 4200.0), (4400.0, 4200.0), (4400.0, 4400.0), (4200.0, 4200.0)]
+    parts = [[[v for p in r for v in p] for r in (ring, hole)]]
+    areas = spark.createDataFrame([(1, parts)], "aoi_id long, parts array<array<array<double>>>")
+    got = {(r.bx, r.by): r for r in spatial._area_buckets(areas).collect()}
+    assert got[2, 2].interior and got[2, 2].edges is None
+    assert not got[4, 4].interior and len(got[4, 4].edges[0]) == 4
+    assert sum(r.interior for r in got.values()) == 8 * 8 - 1
+
+
+def test_geometry_check(spark, root):
+    stored = {}
+    for r in pd.read_parquet(f"{root}/cell_embeddings.parquet", columns=["bng_ref", "geometry"]).itertuples():
+        stored.setdefault(r.bng_ref, []).append(r.geometry)
+    got = {r.bng_ref: r for r in Q.cell_geometry_check(spark, root).collect()}
+    assert set(got) == set(stored)
+    for ref, geometries in stored.items():
+        if ref is None or len(ref) != 10:
+            continue
+        x, y = sw(ref)
+        ring = [float(v) for p in ((x, y), (x + 10, y), (x + 10, y + 10), (x, y + 10), (x, y)) for v in p]
+        want = geometry.to_wkb(3, [[ring]])
+        assert got[ref].expected == want.hex().upper()
+        assert got[ref].consistent == all(g is not None and bytes(g) == want for g in geometries)
