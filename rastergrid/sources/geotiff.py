@@ -113,7 +113,7 @@ def _describe(path: str, order: str, t: dict) -> dict:
         bw, bh = one("TileWidth"), one("TileLength")
         offsets, counts = t["TileOffsets"], t["TileByteCounts"]
     else:
-        bw, bh = width, one("RowsPerStrip", height)
+        bw, bh = width, min(one("RowsPerStrip", height), height)
         offsets, counts = t["StripOffsets"], t["StripByteCounts"]
     if "ModelTransformation" in t:
         m = t["ModelTransformation"]
@@ -155,8 +155,11 @@ def _blocks(h: dict, window=None) -> list[tuple]:
     return out
 
 
-def decode_block(h: dict, raw: bytes) -> np.ndarray:
-    """Decodes one block to ``(rows, cols, samples)`` int8 (planar blocks have one sample)."""
+def decode_block(h: dict, raw: bytes, row: int) -> np.ndarray:
+    """Decodes the block that begins at ``row`` to ``(rows, cols, samples)`` int8 (planar blocks have one sample).
+
+    Rows below the image are left out: a last strip needn't hold any, and those of a tile are padding.
+    """
     if h["compression"] == "deflate":
         raw = zlib.decompress(raw)
     elif h["compression"] == "zstd":
@@ -164,7 +167,8 @@ def decode_block(h: dict, raw: bytes) -> np.ndarray:
 
         raw = zstandard.ZstdDecompressor().decompress(raw, max_output_size=h["block_w"] * h["block_h"] * h["bands"])
     spp = 1 if h["planar"] == 2 else h["bands"]
-    a = np.frombuffer(raw, dtype="uint8")[: h["block_w"] * h["block_h"] * spp].reshape(h["block_h"], h["block_w"], spp)
+    rows = min(h["block_h"], h["height"] - row)
+    a = np.frombuffer(raw, dtype="uint8")[: h["block_w"] * rows * spp].reshape(rows, h["block_w"], spp)
     if h["predictor"] == 2:
         a = np.cumsum(a, axis=1, dtype="uint8")
     elif h["predictor"] != 1:
@@ -211,13 +215,13 @@ def tiff_pixels(spark: SparkSession, paths: DataFrame, window=None) -> DataFrame
             for path, bcol, brow, parts in pdf.itertuples(index=False):
                 h = headers.get(path) or headers.setdefault(path, read_header(path))
                 f = _open(path)
-                planes = [decode_block(h, f.read_at(x["length"], x["offset"])) for x in parts]
+                planes = [decode_block(h, f.read_at(x["length"], x["offset"]), brow * h["block_h"]) for x in parts]
                 f.close()
                 a = np.concatenate(planes, axis=2) if len(planes) > 1 else planes[0]
-                rows_, cols_ = np.mgrid[0:h["block_h"], 0:h["block_w"]]
+                rows_, cols_ = np.mgrid[0:a.shape[0], 0:h["block_w"]]
                 col = cols_ + bcol * h["block_w"]
                 row = rows_ + brow * h["block_h"]
-                keep = (col < h["width"]) & (row < h["height"])
+                keep = col < h["width"]
                 if window is not None:
                     co, ro, w, hh = window
                     keep &= (col >= co) & (col < co + w) & (row >= ro) & (row < ro + hh)
@@ -277,9 +281,9 @@ def _file_blocks(content: bytes, h: dict, box=None) -> Iterator[tuple[int, int,
             raw = content[h["offsets"][i]:h["offsets"][i] + h["counts"][i]]
             if not raw or len(raw) < h["counts"][i]:
                 raise TiffError("pixel data is missing")
-            parts.append(decode_block(h, raw))
+            parts.append(decode_block(h, raw, row))
         codes = np.concatenate(parts, axis=2) if len(parts) > 1 else parts[0]
-        yield col, row, codes[:h["height"] - row, :h["width"] - col]
+        yield col, row, codes[:, :h["width"] - col]
 
 
 def _file_header(content: bytes | None) -> dict:

@@ -27,6 +27,9 @@ def made_up_raster(bands=64, height=37, width=45, seed=3):
         dict(compression=50000, planar=2),
         dict(compression=8, big=True),
         dict(compression=8, tiled=False, block=(45, 7)),
+        dict(compression=8, tiled=False, block=(45, 7), padded=False),
+        dict(compression=1, tiled=False, block=(45, 16), padded=False, planar=2, predictor=2),
+        dict(compression=50000, tiled=False, block=(45, 2**32 - 1), padded=False),
     ],
 )
 def test_round_trip(spark, opts):

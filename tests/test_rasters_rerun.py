@@ -29,7 +29,8 @@ def test_scan_reads_whole_files_and_sets_broken_ones_aside(spark, sf01):
     got = Q.geotiff_scan(spark, sf01).groupBy("path", "srid").agg(
         F.count("*").alias("n"), F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"),
         F.min(F.size("bands")).alias("least"), F.countDistinct("col", "row").alias("places")).collect()
-    assert 0 < len(got) < len(files)
+    broken = {"r00000003.tiff", "r00000005.tiff", "r00000007.tiff", "r00000013.tiff"}  # no content, an error page, cut off
+    assert {r.path for r in got} == {p for p in files if os.path.basename(p) not in broken}
     for r in got:
         f = files[r.path]
         assert (r.srid, r.x0 - 5, r.x1 + 5, r.y0 - 5, r.y1 + 5) == (f.srid, f.xmin, f.xmax, f.ymin, f.ymax)

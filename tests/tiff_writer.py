@@ -9,11 +9,12 @@ import numpy as np
 
 
 def write_geotiff(path, data, block=(16, 16), compression=8, planar=1, predictor=1, affine=None,
-                  epsg=32630, big=False, tiled=True):
+                  epsg=32630, big=False, tiled=True, padded=True):
     """Writes ``data`` of shape (bands, height, width) int8 as a little-endian GeoTIFF.
 
     ``affine`` is (a, b, c, d, e, f) with x = a*col + b*row + c; it is stored as a
-    transformation matrix, so bottom-up rasters (e > 0) are written as they are.
+    transformation matrix, so bottom-up rasters (e > 0) are written as they are. A last strip that
+    isn't ``padded`` holds only the rows that are left.
     """
     bands, height, width = data.shape
     bw, bh = (block if tiled else (width, block[1]))
@@ -25,7 +26,7 @@ def write_geotiff(path, data, block=(16, 16), compression=8, planar=1, predictor
         for r in range(down):
             for c in range(across):
                 spp = 1 if p is not None else bands
-                blk = np.zeros((bh, bw, spp), dtype="int8")
+                blk = np.zeros((bh if padded else min(bh, height - r * bh), bw, spp), dtype="int8")
                 part = pix[r * bh:(r + 1) * bh, c * bw:(c + 1) * bw, :] if p is None else pix[r * bh:(r + 1) * bh, c * bw:(c + 1) * bw, p:p + 1]
                 blk[: part.shape[0], : part.shape[1]] = part
                 u = blk.view("uint8").copy()
