@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -14,6 +15,25 @@ from rastergrid.llm.storage import saved, use
 WORDS = re.compile(r"[^\W_]+")
 STEM = "*"  # ends a lexicon entry that any ending may follow
 QUOTES = {'"': '"', "“": "”", "«": "»", "„": "“"}
+OPENING = re.compile(f"[{''.join(QUOTES)}]")
+
+
+def quoted_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every line that begins with ``>``, and of every quotation within a line, in order."""
+    spans, at = [], 0
+    for line in text.split("\n"):
+        if line.startswith(">"):
+            spans.append((at, at + len(line)))
+        elif mark := OPENING.search(line):
+            last = {close: line.rfind(close) for close in QUOTES.values()}
+            while mark:
+                end, close = mark.end(), QUOTES[mark[0]]
+                if last[close] >= end:
+                    end = line.index(close, end) + 1
+                    spans.append((at + mark.start(), at + end))
+                mark = OPENING.search(line, end)
+        at += len(line) + 1
+    return spans
 
 
 def allowed_edits(entry: str) -> int:
@@ -108,7 +128,6 @@ class ToxicityModel:
 
     shares: dict[tuple[str, int], float]
     quoted_weight: float = 0.6
-    window: int = 200
     lexicon: FuzzyLexicon | None = None
     seen: dict[str, tuple[int, str] | None] = field(default_factory=dict)
 
@@ -130,17 +149,14 @@ class ToxicityModel:
                 found[word] = near
         if not found:
             return []
-        return [(found[m[0]][1], found[m[0]][0], self._quoted(lower, m.start(), m.end()))
-                for m in WORDS.finditer(lower) if m[0] in found]
-
-    def _quoted(self, text: str, start: int, end: int) -> bool:
-        """Whether a word stands in a quoted line, or between quotation marks in its context window."""
-        line = text.rfind("\n", 0, start) + 1
-        before, after = text[max(line, start - self.window):start], text[end:end + self.window].partition("\n")[0]
-        if text.startswith(">", line):
-            return True
-        return any(close in after and (before.count(mark) % 2 == 1 if mark == close else before.rfind(mark) > before.rfind(close))
-                   for mark, close in QUOTES.items())
+        spans = quoted_spans(lower)
+        starts = [start for start, _ in spans]
+
+        def quoted(at: int) -> bool:
+            before = bisect_right(starts, at)
+            return before > 0 and at < spans[before - 1][1]
+
+        return [(found[m[0]][1], found[m[0]][0], quoted(m.start())) for m in WORDS.finditer(lower) if m[0] in found]
 
     def score(self, text: str | None) -> float:
         """Probability that a text is abusive: one minus that of every hit being harmless.
