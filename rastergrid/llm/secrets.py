@@ -22,6 +22,10 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
+SIGNS = re.compile(r"[^A-Za-z]+")
+#: Share of the allowed characters per token for strings without a digit: bare letters, and letters
+#: with signs between them, which are mostly paths and names.
+LETTERS_RATIO, SIGNS_RATIO = 0.9, 0.7
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 #: What is known not to be a secret: decimal numbers, UUIDs, and hex digests of MD5, SHA-1 and SHA-2.
 KNOWN = re.compile(
@@ -55,9 +59,13 @@ def find_spans(text: str | None, encoding: tiktoken.Encoding, max_chars_per_toke
 
 
 def _random(word: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> bool:
-    classes = any(c.isdigit() for c in word) + any(c.isupper() for c in word) + any(c.islower() for c in word)
-    if classes < 2 or not any(c.isdigit() for c in word) or KNOWN.fullmatch(word):
+    digits, letters = any(c.isdigit() for c in word), any(c.isalpha() for c in word)
+    if not letters or KNOWN.fullmatch(word):
         return False
+    if not digits:
+        bare = SIGNS.sub("", word)
+        max_chars_per_token *= LETTERS_RATIO if bare == word.rstrip("=") else SIGNS_RATIO
+        word = bare
     return len(word) <= max_chars_per_token * len(encoding.encode_ordinary(word))
 
 
@@ -75,8 +83,9 @@ def secret_spans(spark: SparkSession, text: Column, vocabulary: str | None = Non
 
     Kinds ``assign`` (a value assigned to a credential's name), ``access`` (cloud access keys) and
     ``hex`` (24 or more hex digits) are patterns. Kind ``random`` is a string of 20 or more
-    key-like characters, digits among them, that a tokenizer compresses badly: words and names take
-    several characters per token, random strings under ``max_chars_per_token``. Decimal numbers,
+    key-like characters, letters among them, that a tokenizer compresses badly: words and names take
+    several characters per token, random strings under ``max_chars_per_token``, or less than
+    that without a digit. Decimal numbers,
     UUIDs and digests are not random, nor is what meets a pattern's span. Null and empty texts
     give an empty array.
     """
