@@ -81,17 +81,28 @@ class LanguageModel:
 def _log_shares(counts: dict[str, Counter], languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
     """The row of each key, and the smoothed log frequencies in each language."""
     keys = sorted(set().union(*counts.values()))
-    table = np.array([[counts[x][k] for x in languages] for k in keys], float).reshape(len(keys), len(languages)) + 0.5
+    table = np.array([[counts[x][k] for x in languages] for k in keys], float).reshape(len(keys), len(languages))
+    totals = table.sum(0)
+    table += 0.5 * totals / totals.max(initial=1)  # so that what is unseen is as unlikely in a language with little text
     return {k: i for i, k in enumerate(keys)}, np.log(table / table.sum(0))
 
 
+def _split_budget(sizes: dict[str, int], budget: int) -> dict[str, int]:
+    """Shares ``budget`` words out evenly; what languages with fewer words leave goes to the others."""
+    shares = {}
+    for i, lang in enumerate(sorted(sizes, key=lambda x: (sizes[x], x))):
+        shares[lang] = min(sizes[lang], max(budget // (len(sizes) - i), 1))
+        budget -= shares[lang]
+    return shares
+
+
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_docs: int = 20_000,
                     max_words: int = 40_000, max_gram: int = 5) -> LanguageModel:
     """Fits the model to rows with a language, on a hashed sample of about ``max_docs`` of them.
 
-    The sample's words are counted by Spark. The model keeps the words above the smallest count
-    that leaves at most ``max_words``, which bounds what reaches the driver, and builds the n-grams
-    of 1 to ``max_gram`` characters from them.
+    The sample's words are counted by Spark. The model keeps the most frequent words of each
+    language, about ``max_words`` in all, which bounds what reaches the driver, and builds the n-grams
+    of 1 to ``max_gram`` characters from them. Of equally frequent words a hash picks those that fit.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         "lang IS NOT NULL AND text IS NOT NULL")
@@ -99,14 +110,20 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     share = F.xxhash64("text", F.lit("language")).bitwiseAND(F.lit((1 << 30) - 1)) < int((1 << 30) * min(1.0, max_docs / max(rows, 1)))
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0)))
     counts = saved(labelled.where(share).select("lang", words.alias("word")).groupBy("lang", "word").count(), "words")
-    least, kept = 1, 0
-    for row in counts.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).toLocalIterator():
-        kept += row["n"]
-        if kept > max_words:
-            least = row["count"] + 1
-            break
+    levels = counts.groupBy("lang", "count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).collect()
+    sizes = Counter()
+    for row in levels:
+        sizes[row["lang"]] += row["n"]
+    left, cuts = _split_budget(sizes, max_words), []
+    for row in levels:
+        lang, n = row["lang"], row["n"]
+        if left[lang] > 0:
+            cuts.append((lang, row["count"], (1 << 30) * min(left[lang], n) // n))
+            left[lang] -= n
+    kept = F.broadcast(docs.sparkSession.createDataFrame(cuts, "lang string, count long, part long"))
+    chosen = F.xxhash64("word").bitwiseAND(F.lit((1 << 30) - 1)) < F.col("part")
     words_by, grams_by = defaultdict(Counter), defaultdict(Counter)
-    for lang, word, n in counts.where(F.col("count") >= least).toLocalIterator():
+    for lang, word, n in counts.join(kept, ["lang", "count"]).where(chosen).select("lang", "word", "count").toLocalIterator():
         words_by[lang][word] = n
         padded = f" {word} "
         for size in range(1, max_gram + 1):
