@@ -14,6 +14,7 @@ from rastergrid.llm.quality import learn_quality, quality
 from rastergrid.llm.secrets import BASE_KINDS, find_secrets
 from rastergrid.llm.simhash import near_duplicates
 from rastergrid.llm.storage import by_hash
+from rastergrid.llm.tokens import token_files
 from rastergrid.llm.toxicity import learn_toxicity, toxicity
 from rastergrid.sources.tables import read_table
 
@@ -80,3 +81,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """As many documents as there are, with the shares of large sources reduced, in random order."""
     docs = read_table(spark, folder, "documents")
     return mix_sources(docs, even_weights(docs))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids begin in the corpus, their number and checksum, read from token files."""
+    return token_files(read_table(spark, folder, "documents"), end_id=2).select(
+        "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
