@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import zstandard
 from pyspark import TaskContext
@@ -34,7 +35,9 @@ BLOCK = 1 << 18  # bits of a plane that are compressed together
 MAGIC = b"WAVELET1"
 TAIL = struct.Struct("<QQQQ8s")  # tokens, bytes of blocks, directory and documents, magic
 PLANES = pa.schema([("zeros", pa.int64()), ("ones", pa.list_(pa.int64())), ("at", pa.list_(pa.int64()))])
-TEXTS_AT_ONCE = 128
+TEXTS_AT_ONCE = 2048
+WORDS_KEPT = 1_000_000  # encoded words that a Python worker remembers
+CLOSING = ".,;:!?"
 MOST_TASKS = 10_000  # for reading; each takes several files beyond that
 
 
@@ -140,15 +143,54 @@ class TokenFile:
         return out
 
 
-@lru_cache(2)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
+class Encoder:
+    """Token ids of texts, from a definition of the tokenizers library.
+
+    With ``words_apart`` each different word is encoded once and looked up from then on. That needs a tokenizer
+    that drops white space and begins anew at punctuation after a letter. :meth:`check` tells.
+    """
 
-    return Tokenizer.from_str(definition)
+    def __init__(self, definition: str, words_apart: bool):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        self.model, self.words_apart, self.known = Tokenizer.from_str(definition), words_apart, {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def check(self, text: str) -> None:
+        """Raises an error if the text's words encoded apart are not the text encoded as a whole."""
+        if self.words_apart and self(pa.array([text]))[0].tobytes() != self._ids([text])[0]:
+            raise ValueError("this tokenizer doesn't encode words apart; set words_apart=False")
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in a row, and where each text's end."""
+        if not self.words_apart:
+            found = self._ids(texts.to_pylist())
+            return np.frombuffer(b"".join(found), "<u4"), np.cumsum([len(x) // 4 for x in found], dtype=np.int64)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        cut = [(stem, word[len(stem):]) if (stem := word.rstrip(CLOSING)) and stem[-1].isalpha() else (word, "")
+               for word in words.dictionary.to_pylist()]
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        new = list({piece for pieces in cut for piece in pieces} - self.known.keys())
+        for i in range(0, len(new), 4096):
+            self.known.update(zip(new[i:i + 4096], self._ids(new[i:i + 4096]), strict=True))
+        ids = pa.array([self.known[a] + self.known[b] for a, b in cut], pa.large_binary()).take(words.indices)
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(ids).to_numpy() // 4)))
+        tokens = np.frombuffer(ids.buffers()[2] or b"", "<u4", count=ends[-1])
+        return tokens, ends[split.offsets.to_numpy()[1:] - split.offsets[0].as_py()]
+
+
+@lru_cache(2)
+def _encoder(definition: str, words_apart: bool) -> Encoder:
+    return Encoder(definition, words_apart)
 
 
 def write_token_files(docs: DataFrame, path: str, end_id: int, tokenizer: str | None = None, id_col: str = "doc_id",
-                      text_col: str = "text", shard_tokens: int = 1 << 22) -> DataFrame:
+                      text_col: str = "text", shard_tokens: int = 1 << 22, words_apart: bool = True) -> DataFrame:
     """Encodes whole texts, each followed by ``end_id``, into token files in a new folder ``path``.
 
     Returns one row ``file, part, shard, tokens, start`` for each file; ``start`` is the number of tokens in
@@ -157,46 +199,49 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, tokenizer: str |
     has ``shard_tokens`` or more, so memory grows with the longest text, not with the table; no rows give no files.
 
     ``tokenizer`` is a definition file of the tokenizers library, by default the lower-casing one in
-    ``$TOKENIZER_DIR``. Files are named by their part and shard: a task that runs again replaces its own.
+    ``$TOKENIZER_DIR``; see :class:`Encoder` for ``words_apart``. Files are named by their part and shard: a task that runs again replaces its own.
     """
     use(docs.sparkSession)
     store, inner = pafs.FileSystem.from_uri(as_uri(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
     with store.open_input_stream(inner) as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read().decode())
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        model = _tokenizer(definition.value)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        encode, checked = _encoder(definition.value, words_apart), False
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 ids, texts = batch.slice(i, TEXTS_AT_ONCE).columns
-                found = model.encode_batch_fast([t or "" for t in texts.to_pylist()], add_special_tokens=False)
-                yield ids, [np.array([*e.ids, end_id], np.uint32) for e in found]
+                texts = pc.fill_null(texts, "")
+                if not checked:
+                    encode.check(texts[0].as_py())
+                    checked = True
+                tokens, ends = encode(texts)
+                yield ids, np.insert(tokens, ends, end_id), ends + np.arange(1, len(ends) + 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, shard = TaskContext.get().partitionId(), 0
         store, base = pafs.FileSystem.from_uri(as_uri(path))
-        ids, tokens, size = [], [], 0
+        ids, tokens, ends, size = [], [], [], 0
 
         def close() -> pa.RecordBatch:
-            ends = np.cumsum([len(t) for t in tokens])
             name = f"part-{part:06d}-{shard:06d}.tokens"
             draft = f"{base}/_{name}-{uuid.uuid4().hex}"
             with store.open_output_stream(draft) as f:
-                f.write(wavelet_file(np.concatenate(tokens), pa.concat_arrays(ids), ends))
+                f.write(wavelet_file(np.concatenate(tokens), pa.concat_arrays(ids), np.concatenate(ends)))
             store.move(draft, f"{base}/{name}")
             return pa.RecordBatch.from_pydict({"file": [f"{path}/{name}"], "part": pa.array([part], pa.int32()),
-                                               "shard": pa.array([shard], pa.int32()), "tokens": [int(ends[-1])]})
+                                               "shard": pa.array([shard], pa.int32()), "tokens": [size]})
 
         store.create_dir(base, recursive=True)
-        for some, found in encoded(batches):
+        for some, found, after in encoded(batches):
             ids.append(some)
-            tokens += found
-            size += sum(map(len, found))
+            tokens.append(found)
+            ends.append(after + size)
+            size += len(found)
             if size >= shard_tokens:
                 yield close()
-                ids, tokens, size, shard = [], [], 0, shard + 1
-        if tokens:
+                ids, tokens, ends, size, shard = [], [], [], 0, shard + 1
+        if size:
             yield close()
 
     text = F.col(text_col).cast("string")
