@@ -182,13 +182,15 @@ def ingest_table_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_rerun(spark: SparkSession, root: str) -> DataFrame:
-    """Runs outstanding work items over the raster files; cells and attempts go to new tables."""
+    """Runs outstanding work items over the raster files; each destination and the log get a new folder."""
+    import re
+
     from rastergrid.plans.rerun import rerun
     from rastergrid.session import scratch_path
 
     base = scratch_path(spark, "ingest-rerun")
     return rerun(_t(spark, root, "ingest_requests"), _t(spark, root, "ingest_log"), _t(spark, root, "raster_files"),
-                 f"{base}/cells", f"{base}/log")
+                 f"{base}/log", lambda name: f"{base}/cells/{re.sub(r'[^A-Za-z0-9.]+', '-', name)}")
 
 
 # -- cells ------------------------------------------------------------------------------------
@@ -350,13 +352,11 @@ def tile_overlap_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geotiff_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Pixels of the readable raster files; the others are listed in a table of the shared folder."""
+    """Pixels of the readable raster files; the others are in the decoded table of the shared folder, with the reason."""
     from rastergrid.session import saved
     from rastergrid.sources import geotiff
 
-    files = _t(spark, root, "raster_files")
-    checked = saved(geotiff.file_errors(files), "raster-file-errors")
-    return geotiff.file_pixels(files.join(checked.where("error IS NULL"), "path", "left_semi"))
+    return geotiff.block_pixels(saved(geotiff.decode_files(_t(spark, root, "raster_files")), "decoded-blocks"))
 
 
 # -- pipeline ---------------------------------------------------------------------------------

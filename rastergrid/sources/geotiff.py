@@ -253,117 +253,145 @@ def tiff_catalog(spark: SparkSession, paths: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------------------
-# Files held as rows
+# Files decoded once, from rows or from their paths
 
 SCAN_SCHEMA = "path string, year int, srid int, col int, row int, x double, y double, bands array<tinyint>"
+DECODED = "path string, year int, srid int, affine array<double>, col int, row int, width int, codes binary, error string"
+BLOCKS_AT_ONCE = 32  # blocks of one file that one row of the reading plan names
+BANDS = 64
 
 
-def _meets(h: dict, col: int, row: int, box) -> bool:
-    """Whether the block that begins at a pixel meets ``box`` (xmin, ymin, xmax, ymax in the file's CRS)."""
-    a, b, c, d, e, f = h["affine"]
-    corners = [(u, v) for u in (col, col + h["block_w"]) for v in (row, row + h["block_h"])]
-    xs, ys = [a * u + b * v + c for u, v in corners], [d * u + e * v + f for u, v in corners]
-    return min(xs) <= box[2] and max(xs) >= box[0] and min(ys) <= box[3] and max(ys) >= box[1]
-
-
-def _file_blocks(content: bytes, h: dict, box=None) -> Iterator[tuple[int, int, np.ndarray]]:
-    """First column, first row and codes ``(rows, cols, bands)`` of each block, without padding."""
+def _band_header(f: pa.NativeFile) -> dict:
+    """The header of an open file with all bands and all pixel data; anything else is an error."""
+    h = parse_header(f, "")
+    if h["bands"] != BANDS:
+        raise TiffError(f"not {BANDS} bands")
     planes = h["bands"] if h["planar"] == 2 else 1
-    across, down = -(-h["width"] // h["block_w"]), -(-h["height"] // h["block_h"])
-    if len(h["offsets"]) < planes * across * down:
-        raise TiffError("blocks are missing")
-    for block in range(across * down):
-        row, col = block // across * h["block_h"], block % across * h["block_w"]
-        if box is not None and not _meets(h, col, row, box):
-            continue
-        parts = []
-        for i in range(block, planes * across * down, across * down):
-            raw = content[h["offsets"][i]:h["offsets"][i] + h["counts"][i]]
-            if not raw or len(raw) < h["counts"][i]:
-                raise TiffError("pixel data is missing")
-            parts.append(decode_block(h, raw, row))
-        codes = np.concatenate(parts, axis=2) if len(parts) > 1 else parts[0]
-        yield col, row, codes[:, :h["width"] - col]
-
-
-def _file_header(content: bytes | None) -> dict:
-    if not content:
-        raise TiffError("no content")
-    h = parse_header(pa.BufferReader(content), "")
-    if h["bands"] != 64:
-        raise TiffError("not 64 bands")
+    h["across"], h["places"] = -(-h["width"] // h["block_w"]), -(-h["width"] // h["block_w"]) * -(-h["height"] // h["block_h"])
+    ends = [o + n for o, n in zip(h["offsets"], h["counts"], strict=True) if n]
+    if len(ends) < planes * h["places"] or max(ends) > f.size():
+        raise TiffError("pixel data is missing")
     return h
 
 
-def file_errors(files: DataFrame) -> DataFrame:
-    """``path, error`` of each file of ``files`` (``path, content``); null where all its pixels can be read."""
-    from rastergrid.session import ship_package
-
-    ship_package(files.sparkSession)
-
-    def error(content: bytes | None) -> str | None:
-        try:
-            for _ in _file_blocks(content, _file_header(content)):
-                pass
-        except Exception as problem:  # whatever a broken file causes is that file's error
-            return str(problem) or type(problem).__name__
-        return None
+def _meets(h: dict, block: int, boxes) -> bool:
+    """Whether a block meets one of ``boxes`` (xmin, ymin, xmax, ymax in the file's CRS); null boxes are everywhere."""
+    if boxes is None:
+        return True
+    a, b, c, d, e, f = h["affine"]
+    col, row = block % h["across"] * h["block_w"], block // h["across"] * h["block_h"]
+    corners = [(u, v) for u in (col, col + h["block_w"]) for v in (row, row + h["block_h"])]
+    xs, ys = [a * u + b * v + c for u, v in corners], [d * u + e * v + f for u, v in corners]
+    return any(min(xs) <= box[2] and max(xs) >= box[0] and min(ys) <= box[3] and max(ys) >= box[1] for box in boxes)
 
-    @F.pandas_udf("string")
-    def errors(contents: pd.Series) -> pd.Series:
-        return pd.Series([error(c) for c in contents], dtype=object)
 
-    return files.select("path", errors("content").alias("error"))
+def read_block(f: pa.NativeFile, h: dict, block: int) -> tuple[int, int, np.ndarray]:
+    """First column, first row and codes ``(rows, cols, bands)`` of one block, without padding."""
+    col, row = block % h["across"] * h["block_w"], block // h["across"] * h["block_h"]
+    parts = [decode_block(h, f.read_at(h["counts"][i], h["offsets"][i]), row) for i in range(block, len(h["offsets"]), h["places"])]
+    codes = np.concatenate(parts, axis=2) if len(parts) > 1 else parts[0]
+    return col, row, codes[:, :h["width"] - col]
 
 
-def file_pixels(files: DataFrame) -> DataFrame:
-    """Every pixel of readable files held as rows ``path, year, content``, with its centre ``x, y``.
+def decode_files(files: DataFrame) -> DataFrame:
+    """Decodes the blocks of files, each once: a row for each block, or with the ``error`` that kept it from being read.
 
-    Files are decoded a block at a time, so a task holds one file's bytes and one decoded block. With a
-    column ``box`` (an array xmin, ymin, xmax, ymax in the file's CRS), only blocks that meet it are.
-    Leave out what :func:`file_errors` reports: here a broken file fails its task.
+    ``files`` has ``path`` and ``year``. With a column ``content`` that holds the files' bytes; without it they are
+    opened by path, and only their headers and the blocks asked for are fetched. A column ``boxes`` (arrays xmin,
+    ymin, xmax, ymax in the file's CRS) asks for the blocks that meet one of them; otherwise all are read. Blocks of
+    files opened by path are spread over tasks. A file with an error may have rows of good blocks too: see
+    :func:`block_pixels`. Save the result before using it twice.
     """
     from rastergrid.session import ship_package
 
-    ship_package(files.sparkSession)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, year, content, box in zip(*batch.columns, strict=True):
-                data = content.as_py()
-                h = _file_header(data)
-                a, b, c, d, e, f = h["affine"]
-                for col0, row0, codes in _file_blocks(data, h, box.as_py()):
-                    row, col = (x.ravel() for x in np.mgrid[row0:row0 + codes.shape[0], col0:col0 + codes.shape[1]])
-                    n = len(row)
-                    u, v = col + 0.5, row + 0.5
-                    ends = pa.array(np.arange(0, 64 * n + 1, 64, dtype=np.int32))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([path.as_py()] * n, pa.string()), pa.array([year.as_py()] * n, pa.int32()),
-                        pa.array([h["srid"]] * n, pa.int32()), pa.array(col.astype(np.int32)), pa.array(row.astype(np.int32)),
-                        pa.array(a * u + b * v + c), pa.array(d * u + e * v + f),
-                        pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(codes).ravel())),
-                    ], names=["path", "year", "srid", "col", "row", "x", "y", "bands"])
-
-    box = F.col("box") if "box" in files.columns else F.lit(None).cast("array<double>").alias("box")
-    return files.select("path", "year", "content", box).mapInArrow(run, SCAN_SCHEMA)
-
-
-def file_catalog(files: DataFrame) -> DataFrame:
-    """Georeferencing ``path, year, srid, a..f`` of files held as rows; null where a header can't be read."""
-    from rastergrid.session import ship_package
-
-    ship_package(files.sparkSession)
+    spark = files.sparkSession
+    ship_package(spark)
+    held = "content" in files.columns
+    boxes = F.col("boxes") if "boxes" in files.columns else F.lit(None).cast("array<array<double>>").alias("boxes")
 
-    def place(content: bytes | None) -> tuple:
-        try:
-            h = _file_header(content)
-        except (TiffError, struct.error, OSError, pa.ArrowException, LookupError):
-            return (None,) * 7
-        return h["srid"], *h["affine"]
+    def source(path: str, content: pa.Scalar | None) -> pa.NativeFile:
+        if held and not (content and content.is_valid and content.as_buffer().size):
+            raise TiffError("no content")
+        return pa.BufferReader(content.as_buffer()) if held else _open(path)
 
-    @F.pandas_udf("srid int, a double, b double, c double, d double, e double, f double")
-    def placed(contents: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(place, contents), columns=["srid", *"abcdef"])
+    def planned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                blocks, error = [], None
+                try:
+                    with _open(row["path"]) as f:
+                        h = _band_header(f)
+                    blocks = [i for i in range(h["places"]) if _meets(h, i, row["boxes"])]
+                except Exception as problem:  # whatever a broken file causes is that file's error
+                    error = _told(problem)
+                some = [blocks[i:i + BLOCKS_AT_ONCE] for i in range(0, len(blocks), BLOCKS_AT_ONCE)] or [[]] * bool(error)
+                yield pa.RecordBatch.from_pylist([{"path": row["path"], "year": row["year"], "blocks": b, "error": error} for b in some], schema=plan)
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {n: batch.column(n)[i] for n in batch.schema.names}
+                path, year = row["path"].as_py(), row["year"].as_py()
+                problem = row["error"].as_py() if "error" in row else None
+                if not problem:
+                    try:
+                        with source(path, row.get("content")) as f:
+                            h = _band_header(f)
+                            wanted = row["blocks"].as_py() if "blocks" in row else [
+                                b for b in range(h["places"]) if _meets(h, b, row["boxes"].as_py())]
+                            for col, at, codes in (read_block(f, h, b) for b in wanted):
+                                yield pa.RecordBatch.from_pylist([{
+                                    "path": path, "year": year, "srid": h["srid"], "affine": list(h["affine"]), "col": col, "row": at,
+                                    "width": codes.shape[1], "codes": codes.tobytes(), "error": None}], schema=shape)
+                    except Exception as broken:
+                        problem = _told(broken)
+                if problem:
+                    yield pa.RecordBatch.from_pylist([{"path": path, "year": year, "error": problem}], schema=shape)
+
+    plan = pa.schema([("path", pa.string()), ("year", pa.int32()), ("blocks", pa.list_(pa.int32())), ("error", pa.string())])
+    shape = pa.schema([("path", pa.string()), ("year", pa.int32()), ("srid", pa.int32()), ("affine", pa.list_(pa.float64())), ("col", pa.int32()),
+                       ("row", pa.int32()), ("width", pa.int32()), ("codes", pa.binary()), ("error", pa.string())])
+    if held:
+        return files.select("path", "year", "content", boxes).mapInArrow(decoded, DECODED)
+    # The plan's rows are small but their blocks are not, so it is dealt over a fixed number of tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path", "year", boxes).mapInArrow(planned, "path string, year int, blocks array<int>, error string").repartition(
+        tasks, "path", "blocks").mapInArrow(decoded, DECODED)
+
+
+def _told(problem: Exception) -> str:
+    return str(problem) or type(problem).__name__
+
+
+def decode_errors(blocks: DataFrame) -> DataFrame:
+    """``path, error`` of each file of :func:`decode_files` that could not be read whole."""
+    return blocks.where("error IS NOT NULL").groupBy("path").agg(F.min("error").alias("error"))
+
+
+def block_catalog(blocks: DataFrame) -> DataFrame:
+    """Georeferencing ``path, year, srid, a..f`` of the files that decoded blocks come from."""
+    return blocks.where("error IS NULL").select("path", "year", "srid", "affine").distinct().select(
+        "path", "year", "srid", *(F.get("affine", i).alias(c) for i, c in enumerate("abcdef")))
+
+
+def block_pixels(blocks: DataFrame) -> DataFrame:
+    """Every pixel of decoded blocks, with its centre ``x, y``, but none of files with an error."""
 
-    return files.select("path", "year", placed("content").alias("h")).select("path", "year", "h.*")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, year, srid, affine, col0, row0, width, codes in zip(*batch.columns, strict=True):
+                a, b, c, d, e, f = affine.as_py()
+                bands = np.frombuffer(codes.as_buffer(), np.int8)
+                n = len(bands) // BANDS
+                row, col = np.divmod(np.arange(n), width.as_py())
+                row, col = row + row0.as_py(), col + col0.as_py()
+                u, v = col + 0.5, row + 0.5
+                ends = pa.array(np.arange(0, BANDS * n + 1, BANDS, dtype=np.int32))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([path.as_py()] * n, pa.string()), pa.array([year.as_py()] * n, pa.int32()),
+                    pa.array([srid.as_py()] * n, pa.int32()), pa.array(col.astype(np.int32)), pa.array(row.astype(np.int32)),
+                    pa.array(a * u + b * v + c), pa.array(d * u + e * v + f), pa.ListArray.from_arrays(ends, pa.array(bands)),
+                ], names=["path", "year", "srid", "col", "row", "x", "y", "bands"])
+
+    whole = blocks.where("error IS NULL").join(decode_errors(blocks), "path", "left_anti")
+    return whole.select("path", "year", "srid", "affine", "col", "row", "width", "codes").mapInArrow(run, SCAN_SCHEMA)

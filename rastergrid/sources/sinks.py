@@ -1,4 +1,4 @@
-"""Sinks: appends to tables and folders, and a clustered rewrite for file skipping."""
+"""Sinks: appends to tables and folders, replaced partitions, and a clustered rewrite for file skipping."""
 
 from __future__ import annotations
 
@@ -20,6 +20,22 @@ def path_append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("append").save(path)
 
 
+def replace_partitions(df: DataFrame, destination: str, by: list[str], fmt: str = "parquet") -> None:
+    """Replaces the partitions that ``df`` has rows for and leaves all others as they are.
+
+    ``destination`` is a folder if it holds a slash, otherwise a catalog table; either is created, partitioned by
+    the columns ``by``, when absent. Writing the same partitions again has the effect of writing them once.
+    """
+    ordered = df.select(*(c for c in df.columns if c not in by), *by)
+    dynamic = ordered.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if "/" in destination:
+        dynamic.partitionBy(*by).save(destination)
+    elif df.sparkSession.catalog.tableExists(destination):
+        dynamic.insertInto(destination)
+    else:
+        ordered.write.format(fmt).partitionBy(*by).saveAsTable(destination)
+
+
 def cluster_rewrite(df: DataFrame, dest: str, by=("year", "bng_ref"), files: int | None = None,
                     fmt: str = "parquet") -> None:
     """Rewrites a table into files with disjoint key ranges, sorted inside, at a new location.

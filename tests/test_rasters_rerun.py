@@ -6,9 +6,12 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
+from rastergrid.constants import BAND_COLUMNS
+from rastergrid.functions import crs
 from rastergrid.operators import catalog, cells, pixels
 from rastergrid.plans import queries as Q
-from rastergrid.plans.rerun import logged_cells, rerun
+from rastergrid.plans.rerun import rerun
+from rastergrid.sources import geotiff
 from rastergrid.streaming import runlog_status
 
 from .tiff_writer import write_geotiff
@@ -37,31 +40,94 @@ def test_scan_reads_whole_files_and_sets_broken_ones_aside(spark, sf01):
         assert r.n == r.places == (f.xmax - f.xmin) * (f.ymax - f.ymin) / 100 and r.least == 64
 
 
-def test_rerun_writes_cells_once_and_logs_attempts(spark, sf01):
+BOX = (708040.0, 5710350.0, 708440.0, 5710650.0)
+ASKED = ("request_id long, bounds string, years string, chunk_size int, resampling string, submitted_at string, "
+         "table_name string, output_path string")
+FILES = "path string, year int, srid int, xmin double, ymin double, xmax double, ymax double"
+
+
+def warped(data, affine, squares):
+    """Each 10 m cell of the squares with the pixel under its centre, looked up one square at a time."""
+    a, _, c, _, e, f = affine
+    found = {}
+    for minx, miny, size in squares:
+        east, north = (x.ravel() for x in np.meshgrid(np.arange(minx, minx + size, 10), np.arange(miny, miny + size, 10)))
+        x, y = crs.transform_points(east + 5.0, north + 5.0, 27700, 32630)
+        col, row = np.floor((x - c) / a).astype(int), np.floor((y - f) / e).astype(int)
+        inside = (col >= 0) & (col < data.shape[2]) & (row >= 0) & (row < data.shape[1])
+        for i in np.flatnonzero(inside):
+            bands = data[:, row[i], col[i]].tolist()
+            if bands != [-128] * 64:
+                found[int(east[i]), int(north[i])] = bands
+    return found
+
+
+def stored_cells(rows):
+    got = {(r.easting, r.northing): [r[b] for b in BAND_COLUMNS] for r in rows}
+    assert len(got) == len(rows)
+    return got
+
+
+def test_rerun_writes_every_cell_once_and_logs_attempts(spark, sf01):
     # Made-up requests and files near BNG (539000, 180500): one good file, one cut off, one square without files.
-    data, content = made_up_file((10.0, 0.0, 708040.0, 0.0, 10.0, 5710350.0), compression=8, predictor=2)
-    box = (708040.0, 5710350.0, 708440.0, 5710650.0)
+    affine = (10.0, 0.0, 708040.0, 0.0, 10.0, 5710350.0)
+    data, content = made_up_file(affine, compression=8, predictor=2)
     files = spark.createDataFrame(
-        [("a.tif", 2024, 32630, *box, bytearray(content)), ("b.tif", 2024, 32630, *box, bytearray(content[:len(content) // 2])),
-         ("c.tif", 2023, 32630, *box, None)],
-        "path string, year int, srid int, xmin double, ymin double, xmax double, ymax double, content binary")
-    asked = spark.createDataFrame(
-        [(1, "530000,180000,540000,190000", "2022,2023,2024", 10000, None, None, "t", None)],
-        "request_id long, bounds string, years string, chunk_size int, resampling string, submitted_at string, table_name string, output_path string")
-    log = spark.read.parquet(f"{sf01}/ingest_log.parquet").limit(0)
+        [("a.tif", 2024, 32630, *BOX, bytearray(content)), ("b.tif", 2024, 32630, *BOX, bytearray(content[:len(content) // 2])),
+         ("c.tif", 2023, 32630, *BOX, None)], FILES + ", content binary")
     base = tempfile.mkdtemp(prefix="rg-rerun-")
-    got = {r.year: r for r in rerun(asked, log, files, f"{base}/cells", f"{base}/log").collect()}
+    asked = spark.createDataFrame([(1, "530000,180000,540000,190000", "2022,2023,2024", 10000, None, None, None, f"{base}/cells")], ASKED)
+    log = spark.read.parquet(f"{sf01}/ingest_log.parquet").limit(0)
+    got = {r.year: r for r in rerun(asked, log, files, f"{base}/log").collect()}
     assert {y: (r.status, r.files, r.failed_files, r.attempt) for y, r in got.items()} == {
         2022: ("no_tiles", 0, 0, 1), 2023: ("failed", 1, 1, 1), 2024: ("succeeded", 2, 1, 1)}
     logged = spark.read.schema(log.schema).parquet(f"{base}/log")
     assert "c.tif" in logged.where("year = 2023").first().error
     stored = spark.read.parquet(f"{base}/cells")
-    valid = (data != -128).any(axis=0).sum()
-    assert abs(stored.count() - valid) < 0.1 * valid and stored.count() == got[2024].rows_written
-    again = rerun(asked, logged, files, f"{base}/cells", f"{base}/log2").collect()
+    assert stored_cells(stored.collect()) == warped(data, affine, [(530000, 180000, 10000)])
+    assert stored.count() == got[2024].rows_written
+    again = rerun(asked, logged, files, f"{base}/log2").collect()
     assert [(r.year, r.attempt, r.status) for r in again] == [(2023, 2, "failed")]
-    kept = logged_cells(spark.read.parquet(f"{base}/cells"), logged)
-    assert kept.count() == kept.select("bng_ref", "year").distinct().count() == got[2024].rows_written
+    rerun(asked, log, files, f"{base}/log3").collect()  # as after a run that stopped before it could log
+    assert spark.read.parquet(f"{base}/cells").count() == got[2024].rows_written
+
+
+def test_each_request_gets_its_own_squares_from_paths(spark, sf01):
+    # A made-up file larger than the squares asked for, opened by its path; one request names a table.
+    affine = (10.0, 0.0, 706000.0, 0.0, -10.0, 5713000.0)
+    data, content = made_up_file(affine, height=500, width=600, compression=50000, planar=2, block=(64, 64))
+    base = tempfile.mkdtemp(prefix="rg-paths-")
+    with open(f"{base}/big.tif", "wb") as f:
+        f.write(content)
+    files = spark.createDataFrame([(f"{base}/big.tif", 2024, 32630, 706000.0, 5708000.0, 712000.0, 5713000.0),
+                                   (f"{base}/gone.tif", 2024, 32630, *BOX)], FILES)
+    asked = spark.createDataFrame([(1, "539000,180000,540000,181000", "2024", 1000, None, None, "asked_cells", None),
+                                   (2, "538000,180000,540000,181000", "2024", 1000, None, None, None, f"{base}/cells")], ASKED)
+    log = spark.read.parquet(f"{sf01}/ingest_log.parquet").limit(0)
+    for attempt in (1, 2):  # the second one replaces what the first one wrote
+        got = rerun(asked, log, files, f"{base}/log{attempt}").collect()
+        assert sorted((r.request_id, r.status, r.files, r.failed_files) for r in got) == [(i, "succeeded", 2, 1) for i in (1, 2, 2)]
+        one, two = spark.table("asked_cells"), spark.read.parquet(f"{base}/cells")
+        assert stored_cells(one.collect()) == warped(data, affine, [(539000, 180000, 1000)])
+        assert stored_cells(two.collect()) == warped(data, affine, [(538000, 180000, 1000), (539000, 180000, 1000)])
+        assert {r.chunk_ref for r in two.select("chunk_ref").distinct().collect()} == {"TQ3880", "TQ3980"}
+    spark.sql("DROP TABLE asked_cells")
+
+
+def test_only_the_blocks_of_a_window_are_fetched(spark):
+    affine = (10.0, 0.0, 0.0, 0.0, 10.0, 0.0)
+    data, content = made_up_file(affine, height=300, width=400, block=(32, 32))
+    path = os.path.join(tempfile.mkdtemp(prefix="rg-window-"), "t.tif")
+    with open(path, "wb") as f:
+        f.write(content)
+    # Made-up windows: one inside a block, one over four; the rest of the file is nobody's.
+    boxes = [[330.0, 330.0, 400.0, 400.0], [1200.0, 600.0, 1300.0, 700.0]]
+    files = spark.createDataFrame([(path, 2024, boxes)], "path string, year int, boxes array<array<double>>")
+    blocks = geotiff.decode_files(files).collect()
+    assert {(b.col, b.row) for b in blocks} == {(32, 32), (96, 32), (128, 32), (96, 64), (128, 64)} and len(blocks) == 5
+    for b in blocks:
+        want = data[:, b.row:b.row + 32, b.col:b.col + 32]
+        np.testing.assert_array_equal(np.frombuffer(b.codes, np.int8).reshape(32, b.width, 64), np.moveaxis(want, 0, 2))
 
 
 def test_change_regions_match_a_flood_fill(spark):
