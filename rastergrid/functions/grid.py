@@ -145,3 +145,14 @@ def hundred_m_ref(ref) -> Column:
     """100 m square of a 10 m cell reference: letters, three easting and three northing digits."""
     ref = _c(ref)
     return F.concat(F.substr(ref, F.lit(1), F.lit(5)), F.substr(ref, F.lit(7), F.lit(3)))
+
+
+def space_order(e, n) -> Column:
+    """Place of a 10 m cell along a Z-shaped curve through the grid, from the cell's south-west corner.
+
+    The bits of its column and row alternate (Morton order), so cells that follow each other are near each other
+    both in easting and in northing. NULL outside the grid.
+    """
+    col, row = (F.floor(_c(v) / 10).cast("bigint") for v in (e, n))
+    spread = lambda v, shift: sum((F.shiftleft(v.bitwiseAND(F.lit(1 << i)), i + shift) for i in range(1, 17)), F.shiftleft(v.bitwiseAND(F.lit(1)), shift))
+    return F.when(on_grid(e, n), spread(col, 0) + spread(row, 1))

@@ -271,6 +271,17 @@ def cell_lookup(cells: DataFrame, years=None, refs=None) -> DataFrame:
     return out
 
 
+def attach_vectors(records: DataFrame, cells: DataFrame, easting: str = "easting", northing: str = "northing") -> DataFrame:
+    """Each record with ``bng_ref, year, vector`` of the cell under it: a row for every year that is stored.
+
+    A record whose cell is not stored, or that lies outside the grid, keeps one row with null year and vector. Only
+    cells that some record needs are reduced to vectors.
+    """
+    placed = records.withColumn("bng_ref", grid.grid_ref(easting, northing))
+    needed = cells.join(placed.select("bng_ref").distinct(), "bng_ref", "left_semi")
+    return placed.join(cell_vectors(needed).select("bng_ref", "year", "vector"), "bng_ref", "left")
+
+
 def geometry_check(cells: DataFrame) -> DataFrame:
     """Rebuilds each cell's 93-byte square from its reference and compares the stored bytes.
 

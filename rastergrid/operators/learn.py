@@ -348,3 +348,22 @@ def _window_topk(window: int, k: int):
 def _top_k(pairs: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("a", "year").orderBy(F.col("similarity").desc(), F.col("b").asc())
     return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
+def classify(rows: DataFrame, features: str = "vector", label: str = "label", out: str = "predicted") -> DataFrame:
+    """Adds the class, a whole number from 0, that a classifier gives each row after learning from the labelled ones.
+
+    Rows with a null ``label`` teach nothing. Null features and null elements count as 0. The classifier is a multinomial
+    logistic regression fitted by Spark over all labelled rows; without any, ``out`` is null.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    filled = F.transform(F.coalesce(features, F.array_repeat(F.lit(None).cast("double"), N_BANDS)), lambda x: F.coalesce(x, F.lit(0.0)))
+    table = saved(rows.withColumn("_features", filled), "classified-rows")
+    taught = table.where(F.col(label).isNotNull()).select(array_to_vector("_features").alias("_x"), F.col(label).cast("double").alias("_y"))
+    if taught.isEmpty():
+        return table.drop("_features").withColumn(out, F.lit(None).cast("int"))
+    model = LogisticRegression(featuresCol="_x", labelCol="_y", predictionCol=out, family="multinomial", regParam=1e-4, maxIter=100).fit(taught)
+    scored = model.transform(table.withColumn("_x", array_to_vector("_features")))
+    return scored.select(*rows.columns, F.col(out).cast("int").alias(out))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rastergrid.constants import DONE_STATUSES
+from rastergrid.operators.catalog import tile_lookup
 
 ITEM = ("request_id", "chunk_ref", "year")
 
@@ -49,6 +50,23 @@ def resume(work: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def stale_items(work: DataFrame, log: DataFrame, stac: DataFrame) -> DataFrame:
+    """Every work item that is done, and whether a tile of its square was published after it last ran.
+
+    ``work`` has the items with their squares ``minx..maxy``. ``tiles`` counts those that a tile lookup finds now, each
+    at its latest version, and ``newest_tile`` is the latest publication among them. An item that had no tiles is
+    stale once it has one.
+    """
+    ended = attempts(log).where(F.col("status").isin(*DONE_STATUSES)).groupBy(*ITEM).agg(F.max("started_at").alias("ingested"))
+    done = work.join(ended, list(ITEM))
+    published = stac.groupBy(F.col("id").alias("tile_id")).agg(F.max("updated").alias("updated"))
+    found = tile_lookup(done.select(*ITEM, "minx", "miny", "maxx", "maxy"), stac).join(published, "tile_id").groupBy(*ITEM).agg(
+        F.count("*").cast("int").alias("tiles"), F.max("updated").alias("newest_tile"))
+    return done.join(found, list(ITEM), "left").select(
+        *ITEM, "ingested", F.coalesce("tiles", F.lit(0)).alias("tiles"), "newest_tile",
+        F.coalesce(F.col("newest_tile") > F.col("ingested"), F.lit(False)).alias("stale"))
+
+
 def failures(log: DataFrame) -> DataFrame:
     """Every failed attempt, and whether a later attempt of its work item retried or recovered it."""
     a = attempts(log)

@@ -153,6 +153,17 @@ def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
     return catalog.coverage(_t(spark, root, "stac_items"))
 
 
+def catalog_build(spark: SparkSession, root: str) -> DataFrame:
+    """A catalog of the raster files in storage; it and the unreadable files are written to the shared folder."""
+    from rastergrid.session import saved
+    from rastergrid.sources import geotiff
+
+    headers = saved(geotiff.file_headers(_t(spark, root, "raster_files")), "raster-file-headers")
+    built = saved(catalog_src.build_catalog(headers), "built-catalog")
+    saved(catalog_src.as_stac(built), "built-catalog-items")
+    return built
+
+
 def ingest_tile_lookup(spark: SparkSession, root: str) -> DataFrame:
     work = requests.work_items(_valid(spark, root)).select("request_id", "chunk_ref", F.col("year").cast("int").alias("year"),
                                                           "minx", "miny", "maxx", "maxy")
@@ -173,6 +184,13 @@ def ingest_failures(spark: SparkSession, root: str) -> DataFrame:
     return runlog.failures(_t(spark, root, "ingest_log"))
 
 
+def ingest_stale_items(spark: SparkSession, root: str) -> DataFrame:
+    """Finished work items, and whether a tile was published after they ran."""
+    work = requests.work_items(_valid(spark, root)).select(
+        "request_id", "chunk_ref", F.col("year").cast("int").alias("year"), "minx", "miny", "maxx", "maxy")
+    return runlog.stale_items(work, _t(spark, root, "ingest_log"), _t(spark, root, "stac_items"))
+
+
 def ingest_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return runlog.run_summary(_valid(spark, root), _work(spark, root), _t(spark, root, "ingest_log"))
 
@@ -410,8 +428,42 @@ def ingest_log_stream_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geo_export(spark: SparkSession, root: str, srid: int = 4326) -> DataFrame:
-    """The cell table exported as GeoParquet with squares in WGS84 degrees, then read back."""
+    """The cell table exported as GeoParquet with squares in WGS84 degrees, neighbours together, then read back."""
+    from rastergrid.functions.grid import space_order
     from rastergrid.session import scratch_path
     from rastergrid.sources.geoparquet import export_and_read
 
-    return export_and_read(spark, _t(spark, root, "cell_embeddings"), scratch_path(spark, "geo_export"), srid)
+    placed = cells.with_cell_corner(_t(spark, root, "cell_embeddings")).withColumn("_at", space_order("e", "n"))
+    near = placed.repartitionByRange("_at").sortWithinPartitions("_at").drop("e", "n", "_at")
+    return export_and_read(spark, near, scratch_path(spark, "geo_export"), srid)
+
+
+def cell_raster_export(spark: SparkSession, root: str) -> DataFrame:
+    """The cell table written as GeoTIFF files to the shared folder, one for each 10 km square and year."""
+    from rastergrid.session import saved, scratch_path
+    from rastergrid.sources.raster_export import export_rasters
+
+    return saved(export_rasters(_t(spark, root, "cell_embeddings"), scratch_path(spark, "cell-rasters")), "exported-rasters")
+
+
+def cell_table_cluster(spark: SparkSession, root: str) -> DataFrame:
+    """The cell table laid out anew, so that a box of ground or a list of cells is found in few places; read back."""
+    from rastergrid.functions.grid import space_order
+    from rastergrid.session import scratch_path
+    from rastergrid.sources.sinks import cluster_rewrite
+
+    path = scratch_path(spark, "clustered-cells")
+    placed = cells.with_cell_corner(_t(spark, root, "cell_embeddings")).withColumnsRenamed({"e": "easting", "n": "northing"})
+    cluster_rewrite(placed, path, by=("year", space_order("easting", "northing")), bloom=("bng_ref",))
+    return spark.read.schema(placed.schema).parquet(path)
+
+
+def cell_table_append(spark: SparkSession, root: str) -> DataFrame:
+    """Cells appended to a table stored in buckets of cells, and their vectors, which that table gives without a shuffle."""
+    import uuid
+
+    from rastergrid.sources.sinks import table_append
+
+    name = f"cells_{uuid.uuid4().hex[:12]}"
+    table_append(_t(spark, root, "cell_embeddings"), name, bucket_by="bng_ref", buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cells.cell_vectors(spark.table(name))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rastergrid.constants import BNG_SRID, WGS84_SRID
 from rastergrid.functions import crs, geometry
 from rastergrid.functions.time import in_years, utc_year
+from rastergrid.functions.wkb import polygon_ring_hex
 from rastergrid.session import ship_package
 
 
@@ -116,3 +117,38 @@ def index_scan(index: DataFrame, bounds, years=None) -> DataFrame:
         F.when(F.col("_srid").isNotNull(), F.concat(F.lit("EPSG:"), F.col("_srid").cast("string"))).alias("crs"),
         "utm_zone",
     )
+
+
+# ------------------------------------------------------------------------------------------
+# A catalog built from the files themselves
+
+
+def build_catalog(headers: DataFrame) -> DataFrame:
+    """One row per readable file of :func:`rastergrid.sources.geotiff.file_headers`, with its footprint in degrees.
+
+    The footprint is the closed polygon through the image's corners, and ``xmin..ymax`` its bounds, so neither depends on
+    whether the rows run north or south.
+    """
+    corners = F.array(*(F.struct(F.lit(i).alias("i"), u.alias("u"), v.alias("v")) for i, (u, v) in enumerate(
+        ((F.lit(0), F.lit(0)), (F.col("width"), F.lit(0)), (F.col("width"), F.col("height")), (F.lit(0), F.col("height"))))))
+    placed = headers.where("error IS NULL").select("path", "srid", *"abcdef", F.explode(corners).alias("p")).select(
+        "path", "srid", "p.i", F.expr("a * p.u + b * p.v + c").alias("x"), F.expr("d * p.u + e * p.v + f").alias("y"))
+    degrees = crs.with_transformed(placed, "x", "y", "srid", WGS84_SRID, "lon", "lat")
+    outlines = degrees.groupBy("path").agg(
+        F.min("lon").alias("xmin"), F.min("lat").alias("ymin"), F.max("lon").alias("xmax"), F.max("lat").alias("ymax"),
+        F.sort_array(F.collect_list(F.struct("i", "lon", "lat"))).alias("ring"))
+    ring = [F.get("ring", i) for i in (0, 1, 2, 3, 0)]
+    footprint = F.unhex(polygon_ring_hex([p["lon"] for p in ring], [p["lat"] for p in ring]))
+    return headers.drop("error").join(outlines.select("path", "xmin", "ymin", "xmax", "ymax", footprint.alias("footprint")), "path").select(
+        "path", "year", "srid", "height", "width", *"abcdef", "xmin", "ymin", "xmax", "ymax", "footprint")
+
+
+def as_stac(built: DataFrame) -> DataFrame:
+    """A built catalog in the STAC form, so that searches and tile lookups read it like any other."""
+    return built.select(
+        F.col("path").alias("id"), F.lit("annual-embeddings").alias("collection"),
+        F.make_timestamp("year", F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")).alias("datetime"),
+        F.current_timestamp().alias("updated"), F.struct("xmin", "ymin", "xmax", "ymax").alias("bbox"), F.col("footprint").alias("geometry"),
+        F.struct(F.struct(F.col("path").alias("href"), F.lit("image/tiff").alias("type")).alias("data")).alias("assets"),
+        F.col("srid").cast("bigint").alias("proj_epsg"), F.array(*"abcdef").alias("proj_transform"), F.array("height", "width").alias("proj_shape"),
+        F.lit(None).cast("map<string,string>").alias("properties"))

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from rastergrid.functions import crs, geometry
 
-GEO_VERSION = "1.0.0"
+GEO_VERSION = "1.1.0"
+BOX = pa.struct([(c, pa.float64()) for c in ("xmin", "ymin", "xmax", "ymax")])
 ONE_RING = bytes.fromhex("010300000001000000")  # how a little-endian polygon of one ring starts
 RING_AT = 13  # bytes before the first vertex of such a polygon
 
@@ -35,14 +36,63 @@ def as_uri(path: str) -> str:
     return path
 
 
-def geo_metadata(column: str, srid: int, types=("Polygon",)) -> dict:
-    """The GeoParquet ``geo`` footer entry for one WKB column in EPSG ``srid``."""
-    return {
-        "version": GEO_VERSION,
-        "primary_column": column,
-        "columns": {column: {"encoding": "WKB", "geometry_types": list(types),
-                             "crs": {"id": {"authority": "EPSG", "code": int(srid)}}}},
-    }
+def projjson(srid: int) -> dict:
+    """The coordinate reference system of an EPSG code that this library supports, as PROJJSON."""
+    def axes(subtype: str, unit: str, *named: tuple[str, str, str]) -> dict:
+        return {"subtype": subtype, "axis": [
+            {"name": name, "abbreviation": short, "direction": way, "unit": unit} for name, short, way in named]}
+
+    def geographic(name: str, datum: str, ellipsoid: str, shape: tuple[float, float], code: int) -> dict:
+        major, minor = shape
+        return {"type": "GeographicCRS", "name": name,
+                "datum": {"type": "GeodeticReferenceFrame", "name": datum, "ellipsoid": {
+                    "name": ellipsoid, "semi_major_axis": major, "inverse_flattening": round(major / (major - minor), 9)}},
+                "coordinate_system": axes("ellipsoidal", "degree", ("Geodetic latitude", "Lat", "north"), ("Geodetic longitude", "Lon", "east")),
+                "id": {"authority": "EPSG", "code": code}}
+
+    wgs84 = geographic("WGS 84", "World Geodetic System 1984", "WGS 84", crs.WGS84, 4326)
+    if srid == 4326:
+        return wgs84
+    if srid == 27700:
+        name, base = "OSGB36 / British National Grid", geographic("OSGB36", "Ordnance Survey of Great Britain 1936", "Airy 1830", crs.AIRY_1830, 4277)
+        values = crs.BNG_LAT0, crs.BNG_LON0, crs.BNG_K0, crs.BNG_FE, crs.BNG_FN
+    elif crs.is_utm(srid):
+        zone, south = srid % 100, srid > 32700
+        name, base = f"WGS 84 / UTM zone {zone}{'S' if south else 'N'}", wgs84
+        values = 0.0, 6.0 * zone - 183, crs.UTM_K0, crs.UTM_FE, crs.UTM_FN_SOUTH if south else 0.0
+    else:
+        raise ValueError(f"no definition of EPSG:{srid}")
+    # Parameters of the Transverse Mercator method: name, unit and EPSG code.
+    parameters = [("Latitude of natural origin", "degree", 8801), ("Longitude of natural origin", "degree", 8802),
+                  ("Scale factor at natural origin", "unity", 8805), ("False easting", "metre", 8806), ("False northing", "metre", 8807)]
+    return {"$schema": "https://proj.org/schemas/v0.7/projjson.schema.json", "type": "ProjectedCRS", "name": name, "base_crs": base,
+            "conversion": {"name": name.split(" / ")[1], "method": {"name": "Transverse Mercator", "id": {"authority": "EPSG", "code": 9807}},
+                           "parameters": [{"name": n, "value": v, "unit": u, "id": {"authority": "EPSG", "code": c}}
+                                          for (n, u, c), v in zip(parameters, values, strict=True)]},
+            "coordinate_system": axes("Cartesian", "metre", ("Easting", "E", "east"), ("Northing", "N", "north")),
+            "id": {"authority": "EPSG", "code": int(srid)}}
+
+
+def geo_metadata(column: str, srid: int, types=("Polygon",), box: str | None = None) -> dict:
+    """The GeoParquet ``geo`` footer entry for one WKB column in EPSG ``srid``, with its bounding-box column if it has one."""
+    own = {"encoding": "WKB", "geometry_types": list(types), "crs": projjson(int(srid))}
+    if box:
+        own["covering"] = {"bbox": {f.name: [box, f.name] for f in BOX}}
+    return {"version": GEO_VERSION, "primary_column": column, "columns": {column: own}}
+
+
+def wkb_boxes(blobs: list[bytes | None]) -> pa.StructArray:
+    """``xmin, ymin, xmax, ymax`` of WKB polygons and multipolygons; null where there is none."""
+    ends = np.full((len(blobs), 4), np.nan)
+    for i, b in enumerate(blobs):
+        if b is None:
+            continue
+        if b[:9] == ONE_RING and len(b) == RING_AT + 16 * int.from_bytes(b[9:RING_AT], "little"):
+            points = np.frombuffer(b, "<f8", offset=RING_AT).reshape(-1, 2)
+        else:
+            points = np.concatenate([np.array(r).reshape(-1, 2) for part in geometry.parse_wkb(b) for r in part] or [np.full((1, 2), np.nan)])
+        ends[i] = *points.min(0), *points.max(0)
+    return pa.StructArray.from_arrays([pa.array(c) for c in ends.T], fields=list(BOX), mask=pa.array(np.isnan(ends[:, 0])))
 
 
 def reproject_wkb(blobs, from_srid: int, to_srid: int):
@@ -82,7 +132,8 @@ def _reprojected(blob: bytes, from_srid: int, to_srid: int) -> bytes:
 def geo_export(df: DataFrame, path: str, srid: int, geometry_col: str = "geometry", source_srid: int = 27700) -> DataFrame:
     """Writes ``df`` as GeoParquet files under ``path`` with geometry transformed to ``srid``.
 
-    The geometry column is moved last and named ``geometry``. ``path`` must be new or empty.
+    The geometry column is moved to the end and named ``geometry``, followed by its bounding box ``bbox``, by whose
+    ranges readers skip row groups; that works best on rows that lie together. ``path`` must be new or empty.
     Returns the manifest ``file, rows`` (one row per written file); writing happens when the
     manifest is computed.
     """
@@ -93,9 +144,9 @@ def geo_export(df: DataFrame, path: str, srid: int, geometry_col: str = "geometr
         if filesystem.get_file_info(pafs.FileSelector(base)):
             raise FileExistsError(f"{path} already holds files; export to a new folder")
     ship_package(df.sparkSession)
-    cols = [c for c in df.columns if c != geometry_col]
+    cols = [c for c in df.columns if c not in (geometry_col, "bbox")]
     data = df.select(*cols, F.col(geometry_col).alias("geometry"))
-    meta = json.dumps(geo_metadata("geometry", srid)).encode()
+    meta = json.dumps(geo_metadata("geometry", srid, ("Polygon", "MultiPolygon"), "bbox")).encode()
 
     def write(batches):
         from pyspark import TaskContext
@@ -112,8 +163,8 @@ def geo_export(df: DataFrame, path: str, srid: int, geometry_col: str = "geometr
             for batch in batches:
                 geom = batch.column("geometry").to_pylist()
                 arrays = [batch.column(i) for i in range(batch.num_columns - 1)]
-                arrays.append(pa.array(reproject_wkb(geom, source_srid, srid), pa.binary()))
-                table = pa.Table.from_arrays(arrays, names=batch.schema.names)
+                shapes = reproject_wkb(geom, source_srid, srid)
+                table = pa.Table.from_arrays([*arrays, pa.array(shapes, pa.binary()), wkb_boxes(shapes)], names=[*batch.schema.names, "bbox"])
                 if writer is None:
                     schema = table.schema.with_metadata({b"geo": meta})
                     writer = pq.ParquetWriter(tmp, schema, filesystem=filesystem)

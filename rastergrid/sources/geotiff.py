@@ -363,6 +363,35 @@ def _told(problem: Exception) -> str:
     return str(problem) or type(problem).__name__
 
 
+def file_headers(files: DataFrame) -> DataFrame:
+    """``path, year, srid, height, width, a..f, error`` of each file, from its header alone.
+
+    ``files`` is as in :func:`decode_files`. The affine gives the outer corners of pixels. A file that is no readable
+    raster, or doesn't hold all its pixel data, has an ``error`` and nothing else.
+    """
+    from rastergrid.session import ship_package
+
+    ship_package(files.sparkSession)
+    held = "content" in files.columns
+    names = ["srid", "height", "width", *"abcdef", "error"]
+
+    def header(source: str | bytes | None) -> tuple:
+        try:
+            if not source:
+                raise TiffError("no content")
+            with pa.BufferReader(source) if held else _open(source) as f:
+                h = _band_header(f)
+            return h["srid"], h["height"], h["width"], *h["affine"], None
+        except Exception as problem:  # whatever a broken file causes is that file's error
+            return *(None,) * 9, _told(problem)
+
+    @F.pandas_udf("srid int, height int, width int, a double, b double, c double, d double, e double, f double, error string")
+    def headers(sources: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([header(s) for s in sources], columns=names)
+
+    return files.select("path", "year", headers("content" if held else "path").alias("h")).select("path", "year", "h.*")
+
+
 def decode_errors(blocks: DataFrame) -> DataFrame:
     """``path, error`` of each file of :func:`decode_files` that could not be read whole."""
     return blocks.where("error IS NOT NULL").groupBy("path").agg(F.min("error").alias("error"))

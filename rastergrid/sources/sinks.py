@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
-def table_append(df: DataFrame, name: str, fmt: str = "parquet", analyze: bool = False) -> None:
-    """Appends to a catalog table, creating it when absent; optionally refreshes its statistics."""
-    df.write.format(fmt).mode("append").saveAsTable(name)
+def table_append(df: DataFrame, name: str, fmt: str = "parquet", analyze: bool = False,
+                 bucket_by: str | None = None, buckets: int = 200) -> None:
+    """Appends to a catalog table, creating it when absent; optionally refreshes its statistics.
+
+    With ``bucket_by`` the table is stored in ``buckets`` hash buckets of that column, in which case groupings and
+    joins by it need no shuffle. Rows are dealt to the buckets first, so that each append adds one file to each.
+    """
+    if bucket_by:
+        df.repartition(buckets, bucket_by).write.format(fmt).mode("append").bucketBy(buckets, bucket_by).sortBy(bucket_by).saveAsTable(name)
+    else:
+        df.write.format(fmt).mode("append").saveAsTable(name)
     if analyze:
         df.sparkSession.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
 
@@ -37,18 +45,21 @@ def replace_partitions(df: DataFrame, destination: str, by: list[str], fmt: str
 
 
 def cluster_rewrite(df: DataFrame, dest: str, by=("year", "bng_ref"), files: int | None = None,
-                    fmt: str = "parquet") -> None:
+                    fmt: str = "parquet", bloom: tuple[str, ...] = ()) -> None:
     """Rewrites a table into files with disjoint key ranges, sorted inside, at a new location.
 
     Range partitioning on ``by`` gives each file a narrow min/max range per column, so equality
     and range filters on those keys skip most files and row groups. ``files`` defaults to the
-    session's shuffle partition count.
+    session's shuffle partition count. ``by`` may hold expressions, such as
+    :func:`rastergrid.functions.grid.space_order`, which keeps ranges of easting and northing narrow at once.
+    Columns in ``bloom`` get Bloom filters, by which a lookup of values skips row groups that lack them.
     """
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartitionByRange(n, *by).sortWithinPartitions(*by).write.format(fmt)
+    for column in bloom:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     (
-        df.repartitionByRange(n, *by)
-        .sortWithinPartitions(*by)
-        .write.format(fmt)
+        writer
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .mode("errorifexists")
         .save(dest)
