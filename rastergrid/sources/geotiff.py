@@ -403,24 +403,28 @@ def block_catalog(blocks: DataFrame) -> DataFrame:
         "path", "year", "srid", *(F.get("affine", i).alias(c) for i, c in enumerate("abcdef")))
 
 
+def _pixel_batch(path: str, year: int | None, srid: int, affine, col0: int, row0: int, width: int, codes: np.ndarray) -> pa.RecordBatch:
+    """The pixels of one decoded block, with their centres."""
+    a, b, c, d, e, f = affine
+    n = codes.size // BANDS
+    row, col = np.divmod(np.arange(n), width)
+    row, col = row + row0, col + col0
+    u, v = col + 0.5, row + 0.5
+    ends = pa.array(np.arange(0, BANDS * n + 1, BANDS, dtype=np.int32))
+    return pa.RecordBatch.from_arrays([
+        pa.array([path] * n, pa.string()), pa.array([year] * n, pa.int32()), pa.array([srid] * n, pa.int32()),
+        pa.array(col.astype(np.int32)), pa.array(row.astype(np.int32)), pa.array(a * u + b * v + c), pa.array(d * u + e * v + f),
+        pa.ListArray.from_arrays(ends, pa.array(codes.ravel())),
+    ], names=["path", "year", "srid", "col", "row", "x", "y", "bands"])
+
+
 def block_pixels(blocks: DataFrame) -> DataFrame:
     """Every pixel of decoded blocks, with its centre ``x, y``, but none of files with an error."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, year, srid, affine, col0, row0, width, codes in zip(*batch.columns, strict=True):
-                a, b, c, d, e, f = affine.as_py()
-                bands = np.frombuffer(codes.as_buffer(), np.int8)
-                n = len(bands) // BANDS
-                row, col = np.divmod(np.arange(n), width.as_py())
-                row, col = row + row0.as_py(), col + col0.as_py()
-                u, v = col + 0.5, row + 0.5
-                ends = pa.array(np.arange(0, BANDS * n + 1, BANDS, dtype=np.int32))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([path.as_py()] * n, pa.string()), pa.array([year.as_py()] * n, pa.int32()),
-                    pa.array([srid.as_py()] * n, pa.int32()), pa.array(col.astype(np.int32)), pa.array(row.astype(np.int32)),
-                    pa.array(a * u + b * v + c), pa.array(d * u + e * v + f), pa.ListArray.from_arrays(ends, pa.array(bands)),
-                ], names=["path", "year", "srid", "col", "row", "x", "y", "bands"])
+            for *place, codes in zip(*batch.columns, strict=True):
+                yield _pixel_batch(*(p.as_py() for p in place), np.frombuffer(codes.as_buffer(), np.int8))
 
     whole = blocks.where("error IS NULL").join(decode_errors(blocks), "path", "left_anti")
     return whole.select("path", "year", "srid", "affine", "col", "row", "width", "codes").mapInArrow(run, SCAN_SCHEMA)
