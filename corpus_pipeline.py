@@ -2,8 +2,8 @@
 
 Every stage takes the session, the documents (with columns ``doc_id``, ``text`` and ``source``, and any
 others) and the folder of the tables ``labels`` and ``benchmark``. Null and empty texts pass all stages
-like clean documents, empty tables give empty tables, and all columns are kept as they are. A row with a
-null ``doc_id`` can't be told from others of its kind, so the stages that decide by id keep it.
+like clean documents, empty tables give empty tables, and all columns are kept as they are. Stages decide about
+an id and its text together, so rows that share an id, or have none, are judged by their own texts.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from rastergrid.llm.storage import saved
 from rastergrid.llm.toxicity import learn_toxicity, toxicity
 from rastergrid.sources.tables import read_table
 
+KEY = "_document_key"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents with a toxicity of 0.7 or more, as learned from the labels."""
@@ -26,18 +28,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity(docs["text"], model, docs) < 0.7)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their id and text; ids come first in its order, and no id last."""
+    return docs.withColumn(KEY, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document of smallest id of each group of near copies, once if its id repeats."""
-    groups = near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    """Keeps one document of each group of near copies, that of the smallest id."""
+    keyed = _keyed(docs)
+    kept = near_duplicates(keyed, id_col=KEY).where(F.col(KEY) == F.col("component_id")).select(KEY).distinct()
+    return keyed.join(kept, KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that contain a benchmark item."""
-    leaks = leaked_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    leaks = leaked_items(keyed, read_table(spark, sf_dir, "benchmark"), id_col=KEY)
+    return keyed.join(leaks.select(KEY).distinct(), KEY, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
