@@ -10,6 +10,45 @@ from pyspark.sql import functions as F
 from rastergrid.llm.storage import saved, use
 
 
+class ProductIndex:
+    """Vectors in order of length, a tree for each range of lengths, searched for the largest inner products.
+
+    Lengths in a tree differ by at most ``STEP``. One more component gives all its vectors the length of the longest,
+    which turns the largest product into the smallest distance without making all distances alike. Trees are
+    searched from the longest vectors down, and each only for queries whose products there could still matter.
+    """
+
+    STEP = 1.25
+
+    def __init__(self, vectors: np.ndarray):
+        self.vectors, lengths = vectors, np.linalg.norm(vectors, axis=1)
+        steps = np.floor(np.log(lengths / lengths.max()) / -np.log(self.STEP)).astype(int)
+        self.trees = []
+        for step in np.unique(steps):
+            rows = np.flatnonzero(steps == step)
+            longest = lengths[rows].max()
+            extra = np.sqrt(np.maximum(longest ** 2 - lengths[rows] ** 2, 0))
+            self.trees.append((rows, longest, VantageTree(np.column_stack((vectors[rows], extra)))))
+
+    def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and products of each query's ``k`` largest products, -1 and minus infinity where there are fewer."""
+        lengths = np.linalg.norm(queries, axis=1)
+        best, products = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
+        for rows, longest, tree in self.trees:
+            asked = np.flatnonzero(lengths * longest * (1 + 1e-9) >= products.min(1))
+            # A query's length doesn't change the order of its products, but at the vectors' length distances are small.
+            scaled = queries[asked] * (longest / lengths[asked])[:, None]
+            near = tree.search(np.column_stack((scaled, np.zeros(len(asked)))), k, factor)[0]
+            for i in range(0, len(asked), 256):
+                part, found = asked[i:i + 256], near[i:i + 256]
+                own = np.einsum("qkd,qd->qk", self.vectors[rows[found]], queries[part])
+                both = np.concatenate((products[part], np.where(found < 0, -np.inf, own)), axis=1)
+                named = np.concatenate((best[part], np.where(found < 0, -1, rows[found])), axis=1)
+                top = np.argsort(-both, axis=1, kind="stable")[:, :k]
+                products[part], best[part] = np.take_along_axis(both, top, 1), np.take_along_axis(named, top, 1)
+        return best, products
+
+
 class VantageTree:
     """A vantage-point tree over points, searched for many queries at a time.
 
@@ -71,7 +110,7 @@ class VantageTree:
 
 
 def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id",
-                       vector_col: str = "embedding", factor: float = 0.35, shard_rows: int = 8192,
+                       vector_col: str = "embedding", factor: float = 0.6, shard_rows: int = 8192,
                        query_rows: int = 4096) -> DataFrame:
     """For each query the ``k`` vectors of largest inner product among all but its own id.
 
@@ -79,8 +118,7 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     score is the inner product of the vectors as given, in double precision. A query with fewer
     candidates gets all of them. ``queries`` has the columns of ``vectors``.
 
-    One more component turns the largest inner product into the smallest distance: all candidates
-    then have the norm of the longest one. Candidates are dealt by a hash over shards of about
+    Products become distances as :class:`ProductIndex` says. Candidates are dealt by a hash over shards of about
     ``shard_rows``, queries over blocks of about ``query_rows``; each pair of shard and block is one
     bounded task with its own tree, and its best ``k`` are merged by rank. Equal vectors are entered
     once with their ``k + 1`` smallest ids, which are all that can rank.
@@ -94,9 +132,8 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     same = Window.partitionBy("v").orderBy("id")
     points = saved(own.withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1).groupBy("v").agg(
         F.sort_array(F.collect_list("id")).alias("ids")), "points")
-    size = points.groupBy(F.size("v").alias("size")).agg(F.count("*").alias("rows"), F.max(_norm("v")).alias("longest")).orderBy(
-        F.desc("rows"), "size").first()
-    dimensions, rows, longest = size or (0, 0, 0.0)
+    dimensions, rows = points.groupBy(F.size("v").alias("size")).agg(F.count("*").alias("rows")).orderBy(
+        F.desc("rows"), "size").first() or (0, 0)
     shards, blocks = rows // shard_rows + 1, asked.count() // query_rows + 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = points.where(F.size("v") == dimensions).select(
@@ -109,12 +146,7 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
         if not len(points) or not len(queries):
             return empty.astype({"query_id": "int64", "vec_id": "int64"})
         p, q = np.stack(points["v"]).astype(float), np.stack(queries["v"]).astype(float)
-        extra = np.sqrt(np.maximum(longest ** 2 - (p ** 2).sum(1), 0))
-        tree = VantageTree(np.column_stack((p, extra)))
-        # The query's length doesn't change the order of its products, but at the candidates' length
-        # distances are small and more can be skipped.
-        scaled = q * (longest / np.linalg.norm(q, axis=1, keepdims=True))
-        near = tree.search(np.column_stack((scaled, np.zeros(len(q)))), min(k + 1, len(p)), factor)[0]
+        near = ProductIndex(p).search(q, min(k + 1, len(p)), factor)[0]
         found = [(queries["id"].iat[i], other, s) for i in range(len(q)) for j, s in
                  zip(near[i][near[i] >= 0], p[near[i][near[i] >= 0]] @ q[i], strict=True)
                  for other in points["ids"].iat[j] if other != queries["id"].iat[i]]
@@ -128,10 +160,6 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
         "query_id", "rank", "vec_id", "score")
 
 
-def _norm(v: str):
-    return F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
-
-
 def _sound(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Ids and vectors as doubles, without rows that can't take part; a repeated row counts once."""
     v = F.col(vector_col).cast("array<double>")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rastergrid.llm.storage import saved, use
 
 WORDS = re.compile(r"[^\W_]+")
+UNSEEN = 0.8  # how surely a misspelled entry is abuse before any text says otherwise
 STEM = "*"  # ends a lexicon entry that any ending may follow
 QUOTES = {'"': '"', "“": "”", "«": "»", "„": "“"}
 OPENING = re.compile(f"[{''.join(QUOTES)}]")
@@ -127,6 +128,7 @@ class ToxicityModel:
     """Share of toxic texts among those that hold an entry, by entry and number of edits."""
 
     shares: dict[tuple[str, int], float]
+    harmless: frozenset[str] = frozenset()  # words near an entry that clean texts hold
     quoted_weight: float = 0.6
     lexicon: FuzzyLexicon | None = None
     seen: dict[str, tuple[int, str] | None] = field(default_factory=dict)
@@ -134,6 +136,11 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         return {**self.__dict__, "lexicon": None, "seen": {}}
 
+    def near_words(self, text: str) -> set[tuple[str, int, str]]:
+        """``(entry, edits, word)`` of all words of the text that come near the lexicon."""
+        self.hits(text)
+        return {(near[1], near[0], word) for word in set(WORDS.findall(text.lower())) if (near := self.seen.get(word))}
+
     def hits(self, text: str) -> list[tuple[str, int, bool]]:
         """``(entry, edits, quoted)`` of every word of the text that comes near the lexicon."""
         if self.lexicon is None:
@@ -144,7 +151,7 @@ class ToxicityModel:
             if near == 0:
                 if len(self.seen) >= 500_000:
                     self.seen.clear()
-                near = self.seen[word] = self.lexicon.nearest(word)
+                near = self.seen[word] = None if word in self.harmless else self.lexicon.nearest(word)
             if near:
                 found[word] = near
         if not found:
@@ -161,12 +168,18 @@ class ToxicityModel:
     def score(self, text: str | None) -> float:
         """Probability that a text is abusive: one minus that of every hit being harmless.
 
+        Long texts hold many words near some entry, so of the misspelled hits only the likeliest counts.
         Quoted hits are combined apart and count for ``quoted_weight`` of that, so a text that only
         reports abuse stays below one that contains some of its own.
         """
-        harmless = {False: 1.0, True: 1.0}
+        harmless, near = {False: 1.0, True: 1.0}, {False: 0.0, True: 0.0}
         for entry, edits, quoted in set(self.hits(text or "")):
-            harmless[quoted] *= 1 - self.shares.get((entry, edits), 0.0)
+            share = self.shares.get((entry, edits), 0.0)
+            if edits:
+                near[quoted] = max(near[quoted], share)
+            else:
+                harmless[quoted] *= 1 - share
+        harmless = {quoted: h * (1 - near[quoted]) for quoted, h in harmless.items()}
         return max(1 - harmless[False], self.quoted_weight * (1 - harmless[True]))
 
 
@@ -180,15 +193,16 @@ def _terms(text: str, with_next: bool) -> set[str]:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", max_docs: int = 10_000, min_contexts: int = 8,
-                   max_entries: int = 500) -> ToxicityModel:
+                   min_texts: int = 8, max_entries: int = 500) -> ToxicityModel:
     """Learns the lexicon and its weights from labelled texts.
 
     At most about ``max_docs`` labelled texts are used, chosen by a hash of the text. An entry is a
-    word or a stem that toxic texts hold before at least ``min_contexts`` different next words, so
-    that copies of one text don't make an entry, and that hardly any other text holds. The
+    word or a stem that toxic texts hold before at least ``min_contexts`` different next words, of which
+    ``min_texts`` texts or more bring a new one, so that neither one long text nor copies of it make an entry, and
+    that hardly any other text holds. The
     ``max_entries`` most frequent ones stay. A stem stays only where its words don't do as well.
     Then the texts are searched with the lexicon to learn how often each entry, at each number of
-    edits, means a toxic text. Rows without a text or label teach nothing.
+    edits, means a toxic text, and which words near an entry are harmless ones of their own. Rows without a text or label teach nothing.
     """
     use(docs.sparkSession)
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).where("id IS NOT NULL AND toxic IS NOT NULL").distinct()
@@ -201,10 +215,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     def terms_of(texts: pd.Series, with_next: pd.Series) -> pd.Series:
         return pd.Series([list(_terms(t, n)) for t, n in zip(texts, with_next, strict=True)], dtype=object)
 
-    met = sample.select("toxic", F.explode(terms_of("text", F.col("toxic") == 1)).alias("t"))
+    met = sample.select("toxic", "id", F.explode(terms_of("text", F.col("toxic") == 1)).alias("t"))
     term = F.substring_index("t", " ", 1).alias("term")
-    terms = saved(met.where("toxic = 1").select("t").distinct().groupBy(term).agg(F.count("*").alias("contexts")).where(
-        F.col("contexts") >= min_contexts), "terms")
+    terms = saved(met.where("toxic = 1").groupBy("t").agg(F.min("id").alias("first")).groupBy(term).agg(
+        F.count("*").alias("contexts"), F.count_distinct("first").alias("texts")).where(
+        (F.col("contexts") >= min_contexts) & (F.col("texts") >= min_texts)).drop("texts"), "terms")
     clean = met.where("toxic = 0").select(term).join(terms, "term", "left_semi").groupBy("term").count()
     rare = terms.join(clean, "term", "left").where(F.coalesce("count", F.lit(0)) * 50 <= F.col("contexts"))
     found = {r["term"]: r["contexts"] for r in rare.orderBy(F.desc("contexts"), "term").limit(20 * max_entries).collect()}
@@ -213,17 +228,26 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     model = ToxicityModel({(e, k): 0.0 for e in entries for k in range(allowed_edits(e) + 1)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<struct<entry:string,edits:int>>")
+    @F.pandas_udf("array<struct<entry:string,edits:int,word:string>>")
     def entries_in(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"entry": e, "edits": k} for e, k in {h[:2] for h in shared.value.hits(t)}] for t in texts], dtype=object)
-
-    met = sample.select("toxic", F.explode(entries_in("text")).alias("h")).groupBy("h.entry", "h.edits").agg(
-        F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()
-    counts = {(r["entry"], r["edits"]): (r["toxic"], r["n"]) for r in met}
-    for key in model.shares:
-        toxic, n = counts.get(key, (0, 0))
-        model.shares[key] = (toxic + 1.9) / (n + 2) - 0.15 * key[1] / (n + 1)
-    return model
+        return pd.Series([[dict(zip(("entry", "edits", "word"), h, strict=True)) for h in shared.value.near_words(t)] for t in texts], dtype=object)
+
+    met = saved(sample.select("toxic", "id", F.explode(entries_in("text")).alias("h")).select("toxic", "id", "h.*"), "near-words")
+    # A word that differs from an entry is judged by itself where clean texts hold it.
+    words = met.where("edits > 0").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+    harmless = words.where("2 * toxic < n")
+    left = met.join(harmless, "word", "left_anti").select("entry", "edits", "id", "toxic").distinct()
+    counts = {(r["entry"], r["edits"]): (r["toxic"], r["n"]) for r in left.groupBy("entry", "edits").agg(
+        F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()}
+    # What an unseen misspelling means is learned from all near words, harmless ones included. Where no text holds any,
+    # such words aren't ordinary.
+    usual = {r["edits"]: (r["toxic"] + UNSEEN) / (r["n"] + 1) for r in met.select("edits", "word", "id", "toxic").distinct().groupBy("edits").agg(
+        F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()}
+    for entry, edits in model.shares:
+        toxic, n = counts.get((entry, edits), (0, 0))
+        prior, weight = (usual.get(edits, usual.get(1, UNSEEN)), 20) if edits else (0.95, 2)
+        model.shares[entry, edits] = (toxic + weight * prior) / (n + weight)
+    return replace(model, harmless=frozenset(r["word"] for r in harmless.select("word").collect()), lexicon=None, seen={})
 
 
 def _longest_stems(found: dict[str, int]) -> list[str]:
