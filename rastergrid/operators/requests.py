@@ -23,12 +23,13 @@ def _pieces(text: Column) -> Column:
     return F.transform(F.split(cleaned, ","), lambda p: F.trim(p))
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, keep=()) -> DataFrame:
     """Parses and validates each request; one row per request with its settings or first error.
 
     Columns: ``request_id, valid, reason, minx, miny, maxx, maxy, years, chunk_size, resampling,
     destination``. ``reason`` is the first broken rule in the order bounds (unparsable, count,
-    order, off grid), years (missing, unparsable), chunk size; NULL for valid requests.
+    order, off grid), years (missing, unparsable), chunk size; NULL for valid requests. Columns in
+    ``keep`` are carried along.
     """
     b = _pieces(F.col("bounds"))
     bounds_ok = F.forall(b, lambda p: p.rlike(_INT_PIECE))
@@ -47,16 +48,16 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         (F.least(minx, maxx) < 0) | (F.greatest(minx, maxx) > GRID_MAX_E)
         | (F.least(miny, maxy) < 0) | (F.greatest(miny, maxy) > GRID_MAX_N)
     )
+    years_parsed = ~years_missing & years_ok & ~F.exists(y, lambda p: p.try_cast("int").isNull())
     reason = (
         F.when(~bounds_ok, "bounds_unparsable")
         .when(F.size(b) != 4, "bounds_count")
         .when((minx >= maxx) | (miny >= maxy), "bounds_order")
         .when(off_grid, "bounds_off_grid")
         .when(years_missing, "years_missing")
-        .when(~years_ok | F.exists(y, lambda p: p.try_cast("int").isNull()), "years_unparsable")
+        .when(~years_parsed, "years_unparsable")
         .when(~size_ok, "chunk_size")
     )
-    years_parsed = ~years_missing & years_ok
     resampling = F.when(F.col("resampling").isin(*RESAMPLING_METHODS), F.col("resampling")).otherwise(F.lit("nearest"))
     return requests.select(
         "request_id",
@@ -67,18 +68,14 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         size.cast("int").alias("chunk_size"),
         resampling.alias("resampling"),
         F.coalesce(F.col("table_name"), F.col("output_path")).alias("destination"),
+        *keep,
     )
 
 
 def valid_requests(requests: DataFrame, keep=("submitted_at",)) -> DataFrame:
     """Validated settings of the valid requests only, with extra request columns kept."""
     extra = [c for c in keep if c in requests.columns]
-    checked = validate_requests(requests.select("request_id", "bounds", "years", "chunk_size", "resampling",
-                                                "table_name", "output_path", *extra))
-    out = checked.where("valid").drop("valid", "reason")
-    if extra:
-        out = out.join(requests.select("request_id", *extra), "request_id")
-    return out
+    return validate_requests(requests, extra).where("valid").drop("valid", "reason")
 
 
 def request_corners(requests: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _shipped:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))

@@ -110,3 +110,13 @@ def test_tile_lookup_bruteforce(spark, root):
         by.setdefault((r.request_id, r.chunk_ref, r.year), []).append((r.path, r.tile_id, r.tile_rank))
     for lst in by.values():
         assert [x[2] for x in sorted(lst)] == list(range(1, len(lst) + 1))
+
+
+def test_years_that_do_not_fit_are_no_years(spark):
+    from rastergrid.operators.requests import validate_requests
+
+    # Made-up requests; the second one's last year is too large for any table.
+    rows = [(i, "0,0,1000,1000", years, 1000, None, "t", None) for i, years in enumerate(("2024,2023", "2024,99999999999"))]
+    asked = spark.createDataFrame(rows, "request_id long, bounds string, years string, chunk_size int, resampling string, table_name string, output_path string")
+    assert [(r.valid, r.reason, r.years) for r in validate_requests(asked).orderBy("request_id").collect()] == [
+        (True, None, [2023, 2024]), (False, "years_unparsable", None)]
