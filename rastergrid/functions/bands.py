@@ -35,6 +35,15 @@ def dequantise_array(bands) -> Column:
     return F.transform(_c(bands), lambda v: dequantise_value(v))
 
 
+def mean_of_codes(rows) -> Column:
+    """Element-wise mean of the dequantised vectors in an array of band arrays, skipping nodata."""
+    def mean(i: Column) -> Column:
+        values = F.filter(F.transform(_c(rows), lambda codes: dequantise_value(F.get(codes, i))), lambda v: v.isNotNull())
+        return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v) / F.size(values))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(N_BANDS - 1)), mean)
+
+
 def band_array(columns=BAND_COLUMNS) -> Column:
     """The band columns as one ``array<tinyint>``."""
     return F.array(*[F.col(c) for c in columns])

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from rastergrid.constants import BAND_COLUMNS
+from rastergrid.operators import cells
 from rastergrid.plans import queries as Q
 
 
@@ -49,6 +50,18 @@ def sw(ref):
     return x * 100000 + int(ref[2:6]) * 10, (19 - y) * 100000 + int(ref[6:10]) * 10
 
 
+def test_vectors_are_spread_over_all_tasks(spark, root):
+    """However small its shuffled size, the table isn't gathered in a few tasks; reruns are averaged and nodata skipped."""
+    stored = spark.read.parquet(f"{root}/cell_embeddings.parquet")
+    one = stored.limit(1).drop("A00", "A01")
+    codes = [(10, -128), (10, -128), (-20, 5), (127, -128)]  # made-up reruns of one cell, two of them equal
+    reruns = one.crossJoin(spark.createDataFrame(codes, "A00 byte, A01 byte"))
+    (r,) = cells.cell_vectors(reruns).collect()
+    assert r.variants == 3 and r.valid_bands == 64 - sum(one.first()[c] == -128 for c in BAND_COLUMNS[2:])
+    assert r.vector[:2] == pytest.approx([(10**2 - 20**2 + 127**2) / 127.5**2 / 3, 5**2 / 127.5**2])
+    assert cells.cell_vectors(stored).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_cell_vectors(spark, root, vectors_pd):
     want, variants = vectors_pd
     got = Q.cell_vectors(spark, root).collect()
