@@ -1,5 +1,7 @@
 """The request pipeline end to end, and plan properties: pushed filters and shuffle counts."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,13 @@ def test_cell_chain_shuffles_once(spark, root):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@pytest.mark.parametrize("job", [
+    "cell_year_change",
+])
+def test_vectors_are_built_in_a_fixed_number_of_tasks(spark, root, job):
+    assert re.search(r"hashpartitioning\(bng_ref#\d+, \d+\), REPARTITION_BY_NUM", _plan(getattr(Q, job)(spark, root)))
+
+
 def test_columns_pruned(spark, root):
     plan = _plan(Q.cell_counts(spark, root))
     assert "ReadSchema: struct<bng_ref:string,year:smallint>" in plan
