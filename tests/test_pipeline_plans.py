@@ -76,6 +76,7 @@ def test_cell_chain_shuffles_once(spark, root):
     "cell_aoi_zonal_stats",
     "cell_band_quantiles_approx",
     "cell_neighbour_similarity",
+    "cell_vectors",
 ])
 def test_vectors_are_built_in_a_fixed_number_of_tasks(spark, root, job):
     assert re.search(r"hashpartitioning\(bng_ref#\d+, \d+\), REPARTITION_BY_NUM", _plan(getattr(Q, job)(spark, root)))
