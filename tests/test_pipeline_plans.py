@@ -77,6 +77,7 @@ def test_cell_chain_shuffles_once(spark, root):
     "cell_band_quantiles_approx",
     "cell_neighbour_similarity",
     "cell_vectors",
+    "cell_coarsen_100m",
 ])
 def test_vectors_are_built_in_a_fixed_number_of_tasks(spark, root, job):
     assert re.search(r"hashpartitioning\(bng_ref#\d+, \d+\), REPARTITION_BY_NUM", _plan(getattr(Q, job)(spark, root)))
