@@ -21,8 +21,8 @@ def _matrix(series: pd.Series) -> np.ndarray:
     """Stack a column of 64-element vectors into a float64 matrix, NULL elements as 0."""
     if len(series) == 0:
         return np.zeros((0, N_BANDS))
-    m = np.array([np.asarray(v, dtype="float64") for v in series])
-    return np.nan_to_num(m, nan=0.0)
+    m = np.concatenate(series.to_numpy()).astype("float64", copy=False)
+    return np.nan_to_num(m.reshape(len(series), -1), nan=0.0)
 
 
 def _units(x: np.ndarray) -> np.ndarray:
@@ -32,46 +32,106 @@ def _units(x: np.ndarray) -> np.ndarray:
 # ------------------------------------------------------------------------------------------
 # k-means (Lloyd's algorithm, to an exact fixed point)
 
-_STATS_SCHEMA = "year int, cluster int, n long, sums array<double>, far_d double, far_v array<double>"
+_PARTS_SCHEMA = "year int, cluster int, n long, sums array<double>, far_d double, far_v array<double>"
+_STEP_SCHEMA = "year int, centroids array<array<double>>, slack double, steps int, fixed boolean"
+
+
+def _squares(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    return (x * x).sum(1)[:, None] - 2 * x @ c.T + (c * c).sum(1)[None, :]
 
 
 def _assign(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    d2 = (x * x).sum(1)[:, None] - 2 * x @ c.T + (c * c).sum(1)[None, :]
+    d2 = _squares(x, c)
     idx = d2.argmin(1)
     return idx, np.sqrt(np.maximum(d2[np.arange(len(x)), idx], 0.0))
 
 
+def _gaps(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """How much farther each point's second nearest centroid is than its nearest."""
+    if len(c) < 2:
+        return np.full(len(x), np.inf)
+    two = np.sqrt(np.maximum(np.partition(_squares(x, c), 1, axis=1)[:, :2], 0.0))
+    return two[:, 1] - two[:, 0]
+
+
 def _element_sums(column: str):
     """Sums a column of 64-element arrays by element, as an array."""
     return F.array(*[F.sum(F.get(column, i)) for i in range(N_BANDS)]).alias(column)
 
 
-def _partial_stats(centroids: dict):
-    """mapInPandas body: per-task sums and counts per (year, cluster), and the farthest point."""
+def _parts(centroids: dict, slack: dict):
+    """mapInPandas body: points whose gap is below the year's slack, as cluster -1, and for all others
+    sums, counts and the farthest point per (year, cluster)."""
 
     def run(batches):
         acc: dict = {}
         for pdf in batches:
             for year, g in pdf.groupby("year"):
-                c = centroids.get(int(year))
-                if c is None:
-                    continue
-                x = _matrix(g["vector"])
-                idx, dist = _assign(x, c)
-                for k in np.unique(idx):
-                    sel = idx == k
+                year, x = int(year), _matrix(g["vector"])
+                idx, dist = _assign(x, centroids[year])
+                near = _gaps(x, centroids[year]) < slack[year] if np.isfinite(slack[year]) else np.ones(len(x), bool)
+                if near.any():
+                    yield pd.DataFrame({"year": year, "cluster": -1, "n": 1, "sums": list(x[near]), "far_d": 0.0, "far_v": None})
+                for k in np.unique(idx[~near]):
+                    sel = (idx == k) & ~near
                     j = int(np.argmax(np.where(sel, dist, -1.0)))
-                    key = (int(year), int(k))
-                    n, s, fd, fv = acc.get(key, (0, np.zeros(N_BANDS), -1.0, None))
+                    n, s, fd, fv = acc.get((year, int(k)), (0, np.zeros(N_BANDS), -1.0, None))
                     if dist[j] > fd:
                         fd, fv = float(dist[j]), x[j]
-                    acc[key] = (n + int(sel.sum()), s + x[sel].sum(0), fd, fv)
+                    acc[year, int(k)] = (n + int(sel.sum()), s + x[sel].sum(0), fd, fv)
         rows = [(y, k, n, s, fd, fv) for (y, k), (n, s, fd, fv) in acc.items()]
         yield pd.DataFrame(rows, columns=["year", "cluster", "n", "sums", "far_d", "far_v"])
 
     return run
 
 
+def _steps(centroids: dict, slack: dict, sizes: dict, most: int, tol: float, undecided: int):
+    """applyInPandas body: Lloyd steps for one year, from its undecided points and the sums of all others.
+
+    The others keep their clusters meanwhile. Every step lowers the sum of squares of all points, the first one
+    in every pass is a step of all points, and none of the others would change its cluster before some
+    centroid has moved by half the slack: steps that end within that end at a fixed point of the whole year.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        year = int(pdf["year"].iloc[0])
+        begun = c = centroids[year]
+        x = _matrix(pdf.loc[pdf["cluster"] < 0, "sums"])
+        rest = pdf[pdf["cluster"] >= 0]
+        settled, sums, far = np.zeros(len(c)), np.zeros(c.shape), {}
+        for r in rest.itertuples():
+            settled[r.cluster] += r.n
+            sums[r.cluster] += r.sums
+            far[r.cluster] = max(far.get(r.cluster, (-1.0, ())), (r.far_d, tuple(r.far_v)))
+        fixed, steps = False, 0
+        while steps < most and not fixed:
+            idx, dist = _assign(x, c)
+            member = (idx[None, :] == np.arange(len(c))[:, None]).astype("float64")
+            n = settled + member.sum(1)
+            new = np.where(n[:, None] > 0, (sums + member @ x) / np.maximum(n, 1)[:, None], c)
+            steps += 1
+            fixed = np.abs(new - c).max() <= tol * max(1.0, np.abs(c).max())
+            empty = np.flatnonzero(n == 0)
+            if len(empty):
+                farthest = dict(far)
+                for j in np.unique(idx):
+                    i = int(np.argmax(np.where(idx == j, dist, -1.0)))
+                    farthest[j] = max(farthest.get(j, (-1.0, ())), (float(dist[i]), tuple(x[i])))
+                seeds = [v for d, v in sorted(farthest.values(), reverse=True) if d > 0][:len(empty)]
+                if seeds:
+                    new[empty[:len(seeds)]] = seeds
+                    c, fixed = new, False
+                    break
+            c = new
+        fixed = fixed and np.linalg.norm(c - begun, axis=1).max() < 0.499 * slack[year]
+        share, width = undecided / sizes[year], slack[year]
+        if share < 1:
+            width = float(np.quantile(_gaps(x, c), share)) if np.isinf(width) else width * min(1.0, undecided / max(len(x), 1))
+        return pd.DataFrame({"year": [year], "centroids": [c.tolist()], "slack": [width], "steps": [steps], "fixed": [bool(fixed)]})
+
+    return run
+
+
 def _sample(vectors: DataFrame, by: F.Column, shares: dict[int, float]) -> DataFrame:
     """About the given share of each year's rows: those with the smallest ``hash``, which is added."""
     top = {y: int(min(share, 1.0) * ((1 << 64) - 1)) - (1 << 63) for y, share in shares.items()}
@@ -112,15 +172,14 @@ def _initial_centroids(vectors: DataFrame, k: int, candidates: int = 64) -> dict
     return {y: np.array(v) for y, v in out.items()}
 
 
-def kmeans(vectors: DataFrame, k: int = 16, max_iter: int = 10_000, tol: float = 1e-13) -> DataFrame:
-    """Clusters each year's vectors into ``k`` groups (NULL elements as 0).
+def kmeans(vectors: DataFrame, k: int = 16, max_iter: int = 10_000, tol: float = 1e-13, undecided: int = 1 << 15) -> DataFrame:
+    """Clusters each year's vectors into ``k`` groups (NULL elements as 0), by Lloyd's algorithm to a fixed point.
 
-    Each iteration is one pass over the vectors: tasks assign points to the nearest centroid and
-    emit per-(year, cluster) sums, counts and their farthest point; Spark adds these up, and the
-    driver turns one row per year and cluster into new centroids. An empty cluster is re-seeded with the point farthest from its
-    centroid. Iteration stops at a fixed point, when no centroid moves by more than ``tol``
-    relative to the centroids' scale; without one after ``max_iter`` passes it raises. The input is checkpointed
-    first so each pass reads materialised vectors, not the whole lineage.
+    In a pass over all vectors, tasks add up those that are clearly nearest to one centroid and pass on the
+    others, about ``undecided`` a year. One task for each year then moves these between clusters until
+    that changes nothing, so that a pass serves many steps. Large years start from the fixed point of a sample.
+    An empty cluster is re-seeded with a point farthest from its centroid. A year is done when no centroid
+    moves by more than ``tol`` relative to the centroids' scale; without that after ``max_iter`` steps it raises.
     """
     from rastergrid.session import checkpoint_dir
 
@@ -128,37 +187,27 @@ def kmeans(vectors: DataFrame, k: int = 16, max_iter: int = 10_000, tol: float =
     ship_package(vectors.sparkSession)
     data = vectors.select("bng_ref", F.col("year").cast("int").alias("year"), "vector").checkpoint(eager=True)
     spark: SparkSession = data.sparkSession
-    cents = {y: c.copy() for y, c in _initial_centroids(data, k).items()}
-    for _ in range(max_iter):
-        b = spark.sparkContext.broadcast(cents)
-        stats = data.select("year", "vector").mapInPandas(_partial_stats(b.value), _STATS_SCHEMA).groupBy("year", "cluster").agg(
-            F.sum("n").alias("n"), _element_sums("sums"), F.max(F.struct("far_d", "far_v")).alias("far")).collect()
-        b.unpersist()
-        acc = {(r.year, r.cluster): (r.n, np.array(r.sums), r.far.far_d, np.array(r.far.far_v)) for r in stats}
-        new = {}
-        moved = False
-        for year, c in cents.items():
-            nc = c.copy()
-            for j in range(len(c)):
-                if (year, j) in acc:
-                    n, s, _, _ = acc[(year, j)]
-                    nc[j] = s / n
-            empty = [j for j in range(len(c)) if (year, j) not in acc]
-            if empty:
-                far = sorted((v for (y, _), v in acc.items() if y == year), key=lambda t: -t[2])
-                for j, (_, _, fd, fv) in zip(empty, far):
-                    if fd > 0:
-                        nc[j] = fv
-                        moved = True
-            scale = max(1.0, float(np.abs(c).max()))
-            if float(np.abs(nc - c).max()) > tol * scale:
-                moved = True
-            new[year] = nc
-        cents = new
-        if not moved:
-            break
-    else:
-        raise RuntimeError(f"k-means still moves after {max_iter} passes")
+    cents = _initial_centroids(data, k)
+    sizes = {int(r.year): r["count"] for r in data.groupBy("year").count().collect()}
+    slack, left = dict.fromkeys(cents, np.inf), dict.fromkeys(cents, max_iter)
+
+    def advance(points: DataFrame, most: int) -> list:
+        found = points.select("year", "vector").mapInPandas(_parts(cents, slack), _PARTS_SCHEMA).groupBy("year").applyInPandas(
+            _steps(cents, slack, sizes, most, tol, undecided), _STEP_SCHEMA).collect()
+        for r in found:
+            cents[r.year], slack[r.year] = np.array(r.centroids), r.slack
+        return found
+
+    large = {y: undecided / n for y, n in sizes.items() if n > undecided}
+    if large:
+        advance(_sample(data.where(F.col("year").isin(list(large))), F.xxhash64("bng_ref"), large), max_iter)
+    while left:
+        for r in advance(data.where(F.col("year").isin(list(left))), min(left.values())):
+            left[r.year] -= r.steps
+            if r.fixed:
+                del left[r.year]
+            elif left[r.year] <= 0:
+                raise RuntimeError(f"k-means still moves after {max_iter} steps")
     final = spark.sparkContext.broadcast(cents)
 
     def label(batches):

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from rastergrid.constants import BAND_COLUMNS
-from rastergrid.operators import cells
+from rastergrid.operators import cells, learn
 from rastergrid.plans import queries as Q
 
 
@@ -154,6 +154,24 @@ def test_kmeans_fixed_point(spark, root, vectors_pd):
             assert d[r.cluster] <= min(d.values()) * (1 + 1e-9) + 1e-12
 
 
+def test_kmeans_of_large_years_takes_few_passes(spark, monkeypatch):
+    """Years larger than one task's share end at a fixed point of all their vectors, many steps to a pass."""
+    rng = np.random.default_rng(5)
+    points = {(f"c{i:05d}", y): rng.normal(size=64) * np.linspace(2, 0.1, 64) for i in range(4000) for y in (2020, 2021)}
+    vectors = spark.createDataFrame([(*key, v.tolist()) for key, v in points.items()], "bng_ref string, year int, vector array<double>")
+    passes = []
+    parts = learn._parts
+    monkeypatch.setattr(learn, "_parts", lambda *a: passes.append(1) or parts(*a))
+    got = learn.kmeans(vectors, 8, undecided=1000).collect()
+    assert len(got) == len(points) and len(passes) <= 20
+    for year in (2020, 2021):
+        rows = [r for r in got if r.year == year]
+        x, label = np.array([points[r.bng_ref, year] for r in rows]), np.array([r.cluster for r in rows])
+        cents = np.array([x[label == j].mean(0) for j in range(8)])
+        dist = np.linalg.norm(x[:, None] - cents[None], axis=2)
+        assert np.all(dist[np.arange(len(x)), label] <= dist.min(1) * (1 + 1e-9))
+
+
 def test_pca(spark, root, vectors_pd):
     want, _ = vectors_pd
     got = Q.cell_pca(spark, root).collect()
