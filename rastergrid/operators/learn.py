@@ -7,8 +7,12 @@ broadcast constants. No group, year or table is ever gathered in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, pairwise
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -276,129 +280,112 @@ def pca(vectors: DataFrame, components: int = 3) -> DataFrame:
 # Approximate nearest-neighbour graph
 
 
-def ann_graph(vectors: DataFrame, k: int = 10, tables: int = 8, window: int = 128, cell_size: int = 256, seed: int = 7) -> DataFrame:
+def _closest(x: np.ndarray, others: np.ndarray, k: int, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` rows of ``others`` with the largest products with each row of ``x``, in no order, and which of them are real.
+
+    ``own`` is the place in ``others`` that each row leaves out. The largest ``k`` lie in the ``k`` columns with
+    the largest maxima once the products are folded into 16 layers, so only these are searched.
+    """
+    width = -(-len(others) // 16)
+    padded = np.zeros((16 * width, others.shape[1]), others.dtype)
+    padded[:len(others)] = others
+    products = x @ padded.T
+    products[:, len(others):] = -np.inf
+    if own is not None:
+        products[np.arange(len(x)), own] = -np.inf
+    tops = products.reshape(len(x), 16, width).max(1)
+    columns = np.argpartition(tops, max(width - k, 0), axis=1)[:, max(width - k, 0):]
+    columns = (columns[:, None, :] + width * np.arange(16)[:, None]).reshape(len(x), -1)
+    found = np.take_along_axis(products, columns, 1)
+    best = np.argpartition(found, max(found.shape[1] - k, 0), axis=1)[:, max(found.shape[1] - k, 0):]
+    return np.take_along_axis(columns, best, 1), np.isfinite(np.take_along_axis(found, best, 1))
+
+
+def _vectors_of(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["vector"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, N_BANDS)
+
+
+def ann_graph(vectors: DataFrame, k: int = 10, copies: int = 5, window: int = 4096, cell_size: int = 256, seed: int = 7) -> DataFrame:
     """For every full vector, ``k`` highly similar cells of the same year (cosine).
 
-    Candidates come from sorted neighbourhoods over ``tables`` random partitions of each year's
-    vectors into cells of about ``cell_size``. A cell is a pair: the most similar of some anchor
-    vectors, and the most similar of some residual directions for what that anchor leaves over. With
-    ``n`` vectors, about ``2 * sqrt(n / cell_size)`` anchors and as many directions make enough cells,
-    so what the tasks are sent stays small at any size. All tables go through one range shuffle on
-    ``(table, year, anchor, direction, projection, tie-break)``; in that order each vector is compared with
-    its ``window`` predecessors and successors inside the task, and only its best ``k`` per table leave
-    it. Work per vector is bounded whatever the size of a cell, and the tie-break spreads a hot cell over
-    several range partitions.
+    Each year's vectors are dealt to about ``2 * sqrt(n)`` centres, which are vectors drawn from the year, or
+    fewer where a centre would be the nearest of less than ``cell_size`` vectors. A vector goes to its ``copies``
+    nearest centres, so that two similar vectors meet at one of them even where they lie on either side of a
+    border. All vectors at a centre are compared with each other; where there are more than ``window``, they are
+    sorted along a random direction and each is compared with ``window`` or more on either side, so that a centre
+    of very many equal vectors takes time in proportion to their number. A year of up to ``window`` vectors
+    has one centre, which makes its neighbours exact. Only a vector's best ``k`` at each centre leave the task.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     full = saved(vectors.where(F.col("valid_bands") == N_BANDS).select("bng_ref", F.col("year").cast("int").alias("year"), "vector"), "full-vectors")
     sizes = {int(r.year): int(r["count"]) for r in full.groupBy("year").count().collect()}
-    side = {y: int(np.ceil(2 * np.sqrt(n / cell_size))) for y, n in sizes.items()}
+    wanted = {y: int(min(2 * np.sqrt(n), n / cell_size)) for y, n in sizes.items() if n > window}
     drawn: dict = {}
-    for r in _sample(full, F.xxhash64("bng_ref", F.lit(seed)), {y: 2 * tables * m / sizes[y] for y, m in side.items()}).orderBy("year", "hash").toLocalIterator():
-        drawn.setdefault(int(r.year), []).append(np.asarray(r.vector, dtype="float32"))
-    rng = np.random.default_rng(seed)
-    anchors = {}
-    for year, rows in drawn.items():
-        x = _units(np.array(rows))
-        for t in range(tables):
-            mixed = x[rng.permutation(len(x))]
-            first, rest = mixed[:side[year]], mixed[side[year]:2 * side[year]]
-            anchors[t, year] = first, _units(rest - first[(rest @ first.T).argmax(1)]) if len(rest) else first[:1]
-    proj = rng.standard_normal((tables, N_BANDS))
-    bc = spark.sparkContext.broadcast(anchors)
-
-    def keys(batches):
-        for pdf in batches:
-            out = []
-            for year, g in pdf.groupby("year"):
-                x = _matrix(g["vector"])
-                unit = _units(x)
-                for t in range(tables):
-                    if (t, int(year)) not in bc.value:
-                        continue
-                    first, directions = bc.value[t, int(year)]
-                    near = (unit @ first.T).argmax(1)
-                    left = ((unit - first[near]) @ directions.T).argmax(1)
-                    out.append(pd.DataFrame({
-                        "table": np.full(len(x), t, dtype="int32"), "year": g["year"].to_numpy(),
-                        "anchor": near * len(directions) + left, "p": x @ proj[t],
-                        "bng_ref": g["bng_ref"].to_numpy(), "vector": g["vector"].to_numpy(),
-                    }))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    schema = "table int, year int, anchor long, p double, bng_ref string, vector array<double>"
-    keyed = full.mapInPandas(keys, schema).withColumn("_tie", F.xxhash64("bng_ref"))
-    order = ["table", "year", "anchor", "p", "_tie"]
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    cands = ordered.select("table", "year", "bng_ref", "vector").mapInPandas(
-        _window_topk(window, k), "a string, b string, year int, similarity double"
-    )
-    graph = _top_k(cands.dropDuplicates(["a", "b", "year"]), k)
-    return graph.select(
-        F.col("a").alias("bng_ref"), F.col("year").cast("smallint").alias("year"), "rank",
-        F.col("b").alias("neighbour"), "similarity",
-    )
-
-
-def _window_topk(window: int, k: int):
-    """mapInPandas body over rows sorted by (table, year, code, ...): each row's best ``k`` among
-    its ``window`` neighbours on either side, of the same table and year."""
-
-    def emit(pdf, lo, hi):
-        x = _matrix(pdf["vector"])
-        norms = np.linalg.norm(x, axis=1)
-        norms[norms == 0] = np.nan
-        xn = x / norms[:, None]
-        n = len(pdf)
-        grp = pdf["table"].to_numpy().astype("int64") * 100000 + pdf["year"].to_numpy()
-        refs = pdf["bng_ref"].to_numpy()
-        rows = np.arange(lo, hi)
-        if len(rows) == 0:
-            return None
-        offs = np.concatenate([np.arange(-window, 0), np.arange(1, window + 1)])
-        j = rows[:, None] + offs[None, :]
-        ok = (j >= 0) & (j < n)
-        jj = np.clip(j, 0, n - 1)
-        ok &= grp[jj] == grp[rows][:, None]
-        sims = np.einsum("ij,ikj->ik", xn[rows], xn[jj])
-        ok &= ~np.isnan(sims) & (refs[jj] != refs[rows][:, None])
-        sims = np.where(ok, sims, -np.inf)
-        kk = min(k, sims.shape[1])
-        top = np.argpartition(-sims, kk - 1, axis=1)[:, :kk]
-        ts = np.take_along_axis(sims, top, axis=1)
-        tj = np.take_along_axis(jj, top, axis=1)
-        keep = np.isfinite(ts)
-        a = np.repeat(refs[rows], kk).reshape(len(rows), kk)[keep]
-        return pd.DataFrame({"a": a, "b": refs[tj[keep]], "year": np.repeat(pdf["year"].to_numpy()[rows], kk).reshape(len(rows), kk)[keep].astype("int32"),
-                             "similarity": ts[keep]})
-
-    def run(batches):
-        buf, ctx = None, 0  # ctx: leading rows of buf already emitted, kept as context
-        for pdf in batches:
-            buf = pdf.reset_index(drop=True) if buf is None else pd.concat([buf, pdf], ignore_index=True)
-            end = len(buf) - window
-            if end > ctx:
-                out = emit(buf, ctx, end)
-                if out is not None and len(out):
-                    yield out
-                keep_from = max(0, end - window)
-                buf = buf.iloc[keep_from:].reset_index(drop=True)
-                ctx = end - keep_from
-        if buf is not None and len(buf) > ctx:
-            out = emit(buf, ctx, len(buf))
-            if out is not None and len(out):
-                yield out
+    if wanted:
+        some = _sample(full, F.xxhash64("bng_ref", F.lit(seed)), {y: 2 * m / sizes[y] for y, m in wanted.items()})
+        for r in some.orderBy("year", "hash").toLocalIterator():
+            rows = drawn.setdefault(int(r.year), [])
+            if len(rows) < wanted[int(r.year)]:
+                rows.append(np.asarray(r.vector, dtype="float32"))
+    centres = spark.sparkContext.broadcast({y: np.unique(_units(np.array(rows)), axis=0) for y, rows in drawn.items()})
+    direction = np.random.default_rng(seed).standard_normal(N_BANDS)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            years = batch["year"].to_numpy()
+            for year in np.unique(years).tolist():
+                part = batch.take(pa.array(np.flatnonzero((years == year) & _vectors_of(batch).any(1))))
+                x = _vectors_of(part)
+                at = np.zeros((len(x), 1), "int64")
+                if year in centres.value:
+                    at = _closest(_units(x).astype("float32"), centres.value[year], min(copies, len(centres.value[year])))[0]
+                for centre in at.T:
+                    yield pa.RecordBatch.from_arrays([pa.array((year << 32) + centre), pa.array(x @ direction), part["bng_ref"], part["vector"]],
+                                                     names=["centre", "along", "bng_ref", "vector"])
+
+    dealt = full.mapInArrow(deal, "centre long, along double, bng_ref string, vector array<double>")
+    met = dealt.repartition("centre").sortWithinPartitions("centre", "along", "bng_ref").mapInArrow(
+        _near_at_centres(window, k), "bng_ref string, year int, near array<struct<far double, neighbour string>>")
+    near = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k)
+    graph = met.groupBy("bng_ref", "year").agg(near.alias("near")).select("bng_ref", "year", F.posexplode("near").alias("place", "n"))
+    return graph.select("bng_ref", F.col("year").cast("smallint").alias("year"), (F.col("place") + 1).alias("rank"),
+                        F.col("n.neighbour").alias("neighbour"), (-F.col("n.far")).alias("similarity"))
+
+
+def _near_at_centres(window: int, k: int, block: int = 1024):
+    """mapInArrow body over rows sorted by centre: each row's best ``k`` among those near it at the same centre,
+    with their negated similarity."""
+
+    def best(refs: pa.Array, x: np.ndarray, year: int, lo: int, hi: int) -> pa.RecordBatch:
+        single = x.astype("float32")
+        at, real = _closest(single[lo:hi], single, k, np.arange(lo, hi))
+        far = -(x[lo:hi, None] * x[np.where(real, at, 0)]).sum(-1)
+        pairs = pa.StructArray.from_arrays([pa.array(far[real]), refs.take(pa.array(at[real]))], names=["far", "neighbour"])
+        ends = np.concatenate(([0], np.cumsum(real.sum(1)))).astype("int32")
+        return pa.RecordBatch.from_arrays([refs.slice(lo, hi - lo), pa.array(np.full(hi - lo, year, "int32")), pa.ListArray.from_arrays(ends, pairs)],
+                                          names=["bng_ref", "year", "near"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        refs, centres, x, done = pa.array([], pa.string()), np.zeros(0, "int64"), np.zeros((0, N_BANDS)), 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                refs = pa.concat_arrays([refs, batch["bng_ref"]])
+                centres, x = np.concatenate((centres, batch["centre"].to_numpy())), np.concatenate((x, _units(_vectors_of(batch))))
+            cuts = [0, *(np.flatnonzero(np.diff(centres)) + 1).tolist(), len(centres)]
+            for a, b in pairwise(cuts):
+                # The last centre's rows wait for those that follow them.
+                while done < b and (batch is None or b < len(centres) or done + block + window <= b):
+                    lo, hi = done, min(done + block, b)
+                    first, last = max(a, lo - window), min(b, hi + window)
+                    yield best(refs.slice(first, last - first), x[first:last], int(centres[a]) >> 32, lo - first, hi - first)
+                    done = hi
+            old = max(done - window, 0)
+            refs, centres, x, done = refs.slice(old), centres[old:], x[old:], done - old
 
     return run
 
 
-def _top_k(pairs: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("a", "year").orderBy(F.col("similarity").desc(), F.col("b").asc())
-    return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-
-
 def classify(rows: DataFrame, features: str = "vector", label: str = "label", out: str = "predicted") -> DataFrame:
     """Adds the class, a whole number from 0, that a classifier gives each row after learning from the labelled ones.
 

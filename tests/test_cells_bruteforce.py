@@ -221,6 +221,22 @@ def test_similarity_approx_recall(spark, root, vectors_pd):
     assert hits / total >= 0.9
 
 
+def test_similar_cells_are_found_in_a_large_year(spark):
+    """Made-up vectors in 1,500 loose groups, too many for one centre, and 400 equal ones."""
+    rng = np.random.default_rng(8)
+    x = np.repeat(rng.standard_normal((1500, 64)), 8, axis=0) + 0.8 * rng.standard_normal((12_000, 64))
+    x[:400] = x[0]
+    rows = [(f"c{i:05d}", 2024, v, 64) for i, v in enumerate(x.tolist())]
+    got = learn.ann_graph(spark.createDataFrame(rows, "bng_ref string, year smallint, vector array<double>, valid_bands int")).toPandas()
+    unit = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype("float32")
+    similar = unit @ unit.T
+    np.fill_diagonal(similar, -1)
+    least = np.partition(similar, -10, axis=1)[:, -10]
+    a, b = (got[c].str[1:].astype(int).to_numpy() for c in ("bng_ref", "neighbour"))
+    assert len(got) == 120_000 and set(got["rank"]) == set(range(1, 11)) and len(set(zip(a, b, strict=True))) == len(got)
+    assert np.mean(similar[a, b] >= least[a] - 1e-6) >= 0.9
+
+
 def test_band_quantiles_and_stats(spark, root, vectors_pd):
     want, _ = vectors_pd
     q = Q.cell_band_quantiles_approx(spark, root).collect()
