@@ -60,6 +60,16 @@ def test_words_are_encoded_as_in_their_text():
     assert [x.tolist() for x in np.split(ids, ends[:-1])] == [model.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_new_words_are_encoded_in_few_texts(monkeypatch):
+    definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read()
+    encoder, model, sizes = Encoder(definition, words_apart=True), Tokenizer.from_str(definition), []
+    encode = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: sizes.append(len(texts)) or encode(texts))
+    for text in (" ".join(f"w{i}x, {i}" for i in range(3000)), "a\0b \0 \0c. new"):  # the second holds the mark between words
+        assert encoder(pa.array([text]))[0].tolist() == model.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) < 100
+
+
 def test_a_tokenizer_with_spaces_in_its_words_is_refused():
     definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read()
     with pytest.raises(ValueError, match="words_apart"):
